@@ -40,7 +40,8 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
 def valid_lines(lines: DataFrame) -> DataFrame:
     """``line_no, hero_id, tail``: the first id of each valid line and the later ids."""
     t = tokenized_lines(lines).where(F.col("valid"))
-    ids = F.transform(F.col("tokens"), lambda x: x.cast("bigint"))
+    # try_cast: the validity filter may be evaluated after this projection.
+    ids = F.transform(F.col("tokens"), lambda x: x.try_cast("bigint"))
     return t.select("line_no", F.get(ids, 0).alias("hero_id"),
                     F.slice(ids, 2, F.greatest(F.size(ids) - 1, F.lit(0))).alias("tail"))
 
@@ -83,7 +84,7 @@ def parse_names(name_lines: DataFrame) -> DataFrame:
     parsed = name_lines.select("line_no", toks.alias("t"))
     first = F.get(F.col("t"), 0)
     return (parsed.where((F.size("t") >= 2) & integer_token(first))
-                  .select("line_no", first.cast("bigint").alias("hero_id"),
+                  .select("line_no", first.try_cast("bigint").alias("hero_id"),
                           F.get(F.col("t"), 1).alias("name")))
 
 
@@ -130,7 +131,8 @@ def multi_source_separation(edge_df: DataFrame, sources: Iterable[int], target:
     leads from the source to ``target`` (so a source equal to the target
     gives its shortest cycle); ``arrivals`` counts the edges u -> target,
     repeats included, whose u lies at ``degrees - 1``. A source stops
-    expanding as soon as it reaches the target.
+    expanding as soon as it reaches the target. Per level the driver receives
+    at most one row per source (its hits), which steers the loop.
     """
     spark = edge_df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -143,27 +145,24 @@ def multi_source_separation(edge_df: DataFrame, sources: Iterable[int], target:
     seeds = spark.createDataFrame([(s, s) for s in src_list], "source_id long, id long")
     visited = seeds
     frontier = seeds
-    found = spark.createDataFrame([], "source_id long, degrees int, arrivals long")
+    found: dict[int, tuple[int, int]] = {}
     for depth in range(1, max_depth + 1):
-        hits = (frontier.join(into_target, "id")
-                .groupBy("source_id").agg(F.sum("_in").alias("arrivals"))
-                .select("source_id", F.lit(depth).alias("degrees"), "arrivals"))
-        hits = hits.checkpoint(eager=True)
-        found = found.unionByName(hits).checkpoint(eager=True)
-        live = frontier.join(hits.select("source_id"), "source_id", "left_anti")
+        hits = (frontier.join(into_target, "id").groupBy("source_id")
+                .agg(F.sum("_in").alias("arrivals")).collect())
+        for row in hits:
+            found[int(row["source_id"])] = (depth, int(row["arrivals"]))
+        live = frontier.where(~F.col("source_id").isin(list(found))) if found else frontier
         reached = (live.join(e, live["id"] == e["src"])
                    .select("source_id", F.col("dst").alias("id")).distinct()
                    .join(visited, ["source_id", "id"], "left_anti"))
         reached = reached.checkpoint(eager=True)
         if reached.isEmpty():
             break
-        visited = visited.unionByName(reached).checkpoint(eager=True)
+        visited = visited.unionByName(reached)
         frontier = reached
     e.unpersist()
-    all_sources = spark.createDataFrame([(s,) for s in src_list], "source_id long")
-    return (all_sources.join(found, "source_id", "left")
-            .select("source_id", F.col("degrees").cast("int"),
-                    F.coalesce(F.col("arrivals"), F.lit(0)).cast("bigint").alias("arrivals")))
+    rows = [(s, *found.get(s, (None, 0))) for s in src_list]
+    return spark.createDataFrame(rows, "source_id long, degrees int, arrivals long")
 
 
 def separation(edge_df: DataFrame, source: int, target: int, max_depth: int = 10) -> DataFrame:
@@ -218,13 +217,31 @@ def connected_components(vertex_df: DataFrame, edge_df: DataFrame,
     return labels.select("id", F.col("label").alias("component"))
 
 
+def _pagerank_step(ranks: DataFrame, base: DataFrame, share: DataFrame, damping: float,
+                   n: int, dangling: float) -> DataFrame:
+    inflow = (share.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+              .groupBy(F.col("dst").alias("id"))
+              .agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
+    return (base.join(inflow, "id", "left")
+            .select("id", "has_out",
+                    (F.lit((1 - damping) / n) + F.lit(damping) *
+                     (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank")))
+
+
+def _dangling_mass(ranks: DataFrame) -> float:
+    return ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+
+
 def pagerank(vertex_df: DataFrame, edge_df: DataFrame, damping: float = 0.85,
-             tol: float = 1e-10, max_iter: int = 300) -> DataFrame:
+             tol: float = 1e-7, max_iter: int = 300, check_every: int = 5) -> DataFrame:
     """``id, rank``: stationary PageRank with repeated edges as weights.
 
     Rank leaking from vertices without out-edges is spread evenly over all
-    vertices, so ranks sum to 1. Stops when the summed absolute change falls
-    below ``tol``.
+    vertices, so ranks sum to 1. Each iteration is one job: the new ranks are
+    cached while their dangling mass (one number, needed by the next
+    iteration) is summed. Every ``check_every`` iterations the ranks are
+    checkpointed, cutting the lineage, and the loop stops once no rank
+    changed by more than ``tol`` relative over those iterations.
     """
     spark = vertex_df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -236,29 +253,27 @@ def pagerank(vertex_df: DataFrame, edge_df: DataFrame, damping: float = 0.85,
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     base = (vertex_df.select("id").join(has_out, "id", "left")
             .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+            .checkpoint(eager=True))
     ranks = base.select("id", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        dangling = (ranks.where(~F.col("has_out"))
-                    .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
-                    .withColumn("_one", F.lit(1)))
-        inflow = (share.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p"))
-                                                         .alias("_in")))
-        # ``dangling`` is one row: attaching it is a broadcast lookup on a constant key.
-        new = (base.join(inflow, "id", "left").withColumn("_one", F.lit(1))
-               .join(F.broadcast(dangling), "_one")
-               .select("id", "has_out",
-                       (F.lit((1 - damping) / n) + F.lit(damping) *
-                        (F.coalesce("_in", F.lit(0.0)) + F.col("_d") / F.lit(n))).alias("rank")))
-        new = new.checkpoint(eager=True)
-        delta = (new.alias("a").join(ranks.alias("b"), "id")
-                 .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
-        ranks = new
-        if delta is not None and delta < tol:
+    dangling = _dangling_mass(ranks)
+    done = 0
+    while done < max_iter:
+        previous, cached = ranks, []
+        for _ in range(min(check_every, max_iter - done)):
+            ranks = _pagerank_step(ranks, base, share, damping, n, dangling)
+            ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(ranks)
+            dangling = _dangling_mass(ranks)
+            done += 1
+        ranks = ranks.checkpoint(eager=True)
+        for c in cached:
+            c.unpersist()
+        change = (ranks.alias("a").join(previous.alias("b"), "id")
+                  .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank")) / F.col("b.rank")))
+                  .first()[0])
+        if change is not None and change < tol:
             break
     share.unpersist()
-    base.unpersist()
     return ranks.select("id", "rank")
 
 
