@@ -1,7 +1,7 @@
 """Approximate summaries of the ratings table, each one pass with bounded state.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna quantile
-summary behind ``percentile_approx`` are mergeable aggregates: every task
+HyperLogLog sketches and the Greenwald-Khanna quantile summary behind
+``percentile_approx`` are mergeable aggregates: every task
 builds a fixed-size summary, and only summaries cross the shuffle.
 """
 
@@ -13,19 +13,25 @@ from pyspark.sql import functions as F
 from castlight.operators import ratings as R
 from castlight.sources import tables
 
-# Relative standard error of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Register count (log2) of the distinct-count sketch.
+DISTINCT_LG_K = 14
 # Quantile summaries keep rank error below n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 LATENESS_QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str,
-                                     rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct raters per film (all rows, any validity)."""
+                                     lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct raters per film (all rows, any validity).
+
+    The DataSketches HLL keeps a list of hashed coupons while a film has few
+    raters (practically exact) and 2^lg_k registers once it has many
+    (relative standard error about 0.8 % at lg_k = 14).
+    """
     r = tables.ratings(spark, tables_dir)
+    sketch = F.hll_sketch_agg("user_id", lg_k)
     return r.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("raters"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("raters"))
 
 
 def approx_median_rating_per_movie(spark: SparkSession, tables_dir: str,
