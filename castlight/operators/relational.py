@@ -69,8 +69,7 @@ def arg_max(df: DataFrame, value: str, key: str) -> DataFrame:
 
 def arg_min_all(df: DataFrame, value: str) -> DataFrame:
     """Every row whose ``value`` equals the least value of the column."""
-    least = df.agg(F.min(value).alias("_least"))
-    return df.join(F.broadcast(least), F.col(value) == F.col("_least"), "inner").drop("_least")
+    return df.where(F.col(value) == df.agg(F.min(value)).scalar())
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:

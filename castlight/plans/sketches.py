@@ -53,11 +53,8 @@ def approx_heavy_hitter_movies(spark: SparkSession, tables_dir: str,
     """
     counts = (tables.ratings(spark, tables_dir).groupBy("movie_id")
               .agg(F.count(F.lit(1)).alias("est_rows")))
-    total = counts.agg(F.sum("est_rows").alias("_total")).withColumn("_one", F.lit(1))
-    # ``total`` is one row, so attaching it is a broadcast lookup.
-    return (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-            .where(F.col("est_rows") >= F.lit(share) * F.col("_total"))
-            .select("movie_id", "est_rows"))
+    total = counts.agg(F.sum("est_rows")).scalar()
+    return counts.where(F.col("est_rows") >= F.lit(share) * total).select("movie_id", "est_rows")
 
 
 def approx_rating_lateness_quantiles(spark: SparkSession, tables_dir: str,
