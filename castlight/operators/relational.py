@@ -72,6 +72,20 @@ def arg_min_all(df: DataFrame, value: str) -> DataFrame:
     return df.where(F.col(value) == df.agg(F.min(value)).scalar())
 
 
+def sort_rows(df: DataFrame, *order: Column) -> DataFrame:
+    """A full sort: range-partitioned, each range sorted in parallel."""
+    return df.orderBy(*order)
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Inner equi-join of facts to a dimension; facts without a dimension row drop out.
+
+    No broadcast is forced: Spark (and AQE at run time) picks broadcast for a
+    small dimension from its measured size and a shuffle join otherwise.
+    """
+    return facts.join(dim, key, "inner")
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with a 1-based rank.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from castlight.functions.format import popular_line
 from castlight.operators import ratings as R
-from castlight.operators.relational import count_by, top_k, value_histogram
+from castlight.operators.relational import count_by, join_dimension, top_k, value_histogram
 from castlight.session import output_dir
 from castlight.sources import tables
 from castlight.sources.store import complete_attempt, materialize_once, new_attempt
@@ -139,7 +139,7 @@ def popular_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     limit, so an uncatalogued film never takes a place.
     """
     counts = rating_counts_per_movie(spark, tables_dir)
-    titled = counts.join(R.catalog_titles(tables.movies(spark, tables_dir)), "movie_id", "inner")
+    titled = join_dimension(counts, R.catalog_titles(tables.movies(spark, tables_dir)), "movie_id")
     ranked = top_k(titled, [F.col("n").desc(), F.col("movie_id").asc()], k)
     return ranked.select("rank", "movie_id", "title", "n")
 
