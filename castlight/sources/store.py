@@ -49,7 +49,8 @@ def complete_attempt(spark: SparkSession, base: str) -> str | None:
 
 
 def new_attempt(base: str) -> str:
-    return f"{base.rstrip('/')}/attempt-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    """A fresh attempt folder; names sort by creation time (nanoseconds, zero-padded)."""
+    return f"{base.rstrip('/')}/attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def materialize_once(spark: SparkSession, base: str, build: Callable[[], DataFrame],
