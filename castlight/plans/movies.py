@@ -21,7 +21,8 @@ from castlight.operators import ratings as R
 from castlight.operators.relational import count_by, join_dimension, top_k, value_histogram
 from castlight.session import output_dir
 from castlight.sources import tables
-from castlight.sources.store import complete_attempt, materialize_once, new_attempt
+from castlight.sources.store import (complete_attempt, materialize_once, new_attempt,
+                                     prune_attempts)
 
 
 def _key(tables_dir: str) -> str:
@@ -209,6 +210,7 @@ def merge_latest(spark: SparkSession, target_dir: str, batch: DataFrame) -> Data
         rows = spark.read.parquet(current).select(*R.RATING_COLUMNS).unionByName(rows)
     target = new_attempt(target_dir)
     R.latest_per_key(rows).write.mode("errorifexists").parquet(target)
+    prune_attempts(spark, target_dir)
     return spark.read.parquet(target)
 
 

@@ -48,9 +48,34 @@ def complete_attempt(spark: SparkSession, base: str) -> str | None:
     return None
 
 
+# Attempt folders created by this process; only these may ever be pruned.
+_MADE_HERE: set[str] = set()
+
+
 def new_attempt(base: str) -> str:
     """A fresh attempt folder; names sort by creation time (nanoseconds, zero-padded)."""
-    return f"{base.rstrip('/')}/attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{base.rstrip('/')}/attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def prune_attempts(spark: SparkSession, base: str, keep: int = 2) -> None:
+    """Delete superseded attempts under ``base`` that this process created.
+
+    The newest ``keep`` attempts stay (a reader may still be reading the one
+    before the current), and folders written by other runs are never touched.
+    """
+    fs, jpath = _fs(spark, base)
+    if not fs.exists(jpath):
+        return
+    names = sorted((st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()
+                    and st.getPath().getName().startswith("attempt-")), reverse=True)
+    for name in names[keep:]:
+        path = f"{base.rstrip('/')}/{name}"
+        if path in _MADE_HERE:
+            old_fs, old_path = _fs(spark, path)
+            old_fs.delete(old_path, True)
+            _MADE_HERE.discard(path)
 
 
 def materialize_once(spark: SparkSession, base: str, build: Callable[[], DataFrame],
