@@ -246,6 +246,8 @@ def pagerank(vertex_df: DataFrame, edge_df: DataFrame, damping: float = 0.85,
     spark = vertex_df.sparkSession
     ensure_checkpoint_dir(spark)
     n = vertex_df.count()
+    if n == 0:
+        return spark.createDataFrame([], "id long, rank double")
     weights = edge_df.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
     out_w = weights.groupBy("src").agg(F.sum("w").alias("_W"))
     share = (weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))

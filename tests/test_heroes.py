@@ -116,3 +116,11 @@ def test_approx_reach_against_exact(spark, sf001):
         errs.append(abs(got[v] - len(seen)) / len(seen))
     assert max(errs) <= 0.25
     assert sum(e <= 0.10 for e in errs) >= 0.95 * len(errs)
+
+
+def test_empty_graph(spark, scratch):
+    d = _graph(spark, scratch, ["", "x y"])
+    assert H.hero_pagerank(spark, d).count() == 0
+    assert H.hero_connected_components(spark, d).count() == 0
+    assert H.hero_degrees(spark, d).count() == 0
+    assert H.multi_source_separation(spark, d, [1], 2).first()["degrees"] is None
