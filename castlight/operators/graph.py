@@ -181,40 +181,41 @@ def undirected_pairs(edge_df: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(vertex_df: DataFrame, edge_df: DataFrame,
-                         max_rounds: int = 200) -> DataFrame:
+def _to_least_neighbour(pairs: DataFrame) -> DataFrame:
+    """Per vertex ``u`` its neighbours ``v`` and the least of them and itself, ``m``."""
+    least = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    return pairs.join(least.select("u", F.least("u", "m").alias("m")), "u")
+
+
+def connected_components(vertex_df: DataFrame, edge_df: DataFrame) -> DataFrame:
     """``id, component``: the smallest vertex id of each vertex's component.
 
-    Minimum-label propagation with pointer jumping: every round a vertex takes
-    the least of its neighbours' labels and of its own label's label. Labels
-    only fall and always name a vertex of the same component; at the fixed
-    point every component carries its minimum. Jumping halves label chains
-    each round, so a long path needs about log2(length) rounds, not its length.
+    Alternates two steps on the set of links until it stands still: every vertex
+    links its larger neighbours to its least neighbour, then its smaller ones and
+    itself. Both keep what is connected and never add links, and the end is a star
+    around the least vertex of each component. Vertices are compared through a
+    partial minimum and an ordinary join, which Spark can split at a hub; no step
+    joins on a component's label.
     """
-    spark = vertex_df.sparkSession
-    ensure_checkpoint_dir(spark)
-    pairs = undirected_pairs(edge_df).persist(StorageLevel.MEMORY_AND_DISK)
-    first = pairs.groupBy("u").agg(F.min("v").alias("_m"))
-    labels = (vertex_df.select("id").join(first, vertex_df["id"] == first["u"], "left")
-              .select("id", F.least(F.col("id"), F.coalesce("_m", "id")).alias("label")))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        via_neighbour = (pairs.join(labels, pairs["v"] == labels["id"])
-                         .groupBy("u").agg(F.min("label").alias("_n")))
-        jumped = (labels.alias("a").join(labels.alias("b"), F.col("a.label") == F.col("b.id"))
-                  .select(F.col("a.id").alias("id"), F.col("b.label").alias("_j")))
-        new = (labels.join(via_neighbour, labels["id"] == via_neighbour["u"], "left")
-               .join(jumped, "id", "left")
-               .select("id", "label",
-                       F.least("label", F.coalesce("_n", "label"), F.coalesce("_j", "label"))
-                       .alias("new_label")))
-        new = new.checkpoint(eager=True)
-        changed = new.where(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = new.select("id", F.col("new_label").alias("label"))
-        if changed == 0:
+    ensure_checkpoint_dir(vertex_df.sparkSession)
+    links = (edge_df.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+             .distinct().checkpoint(eager=True))
+    before = None
+    while True:
+        both = links.union(links.select("v", "u"))
+        large = (_to_least_neighbour(both).where("v > u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        small = _to_least_neighbour(large)
+        links = (small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .union(small.select("u", F.col("m").alias("v"))).distinct()
+                 .checkpoint(eager=True))
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before:
             break
-    pairs.unpersist()
-    return labels.select("id", F.col("label").alias("component"))
+        before = now
+    return (vertex_df.select("id").join(links.withColumnRenamed("u", "id"), "id", "left")
+            .select("id", F.coalesce("v", "id").alias("component")))
 
 
 def _pagerank_step(ranks: DataFrame, base: DataFrame, share: DataFrame, damping: float,
