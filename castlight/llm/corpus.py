@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from castlight.session import shared_dir
 from castlight.sources.tables import table_path
@@ -34,3 +36,8 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes; null is the empty text."""
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once for each row, however often it is used."""
+    return F.transform(F.array(value), body)[0]

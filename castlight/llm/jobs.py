@@ -12,11 +12,12 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlight.llm import bpe, exact_dedup, packing, simhash
-from castlight.llm.corpus import read_table
+from castlight.llm import (bpe, exact_dedup, language, licences, ngrams, packing, private_data,
+                           quality, simhash, syncmers)
+from castlight.llm.corpus import read_table, utf8
 
 
 def _vocabulary() -> str:
@@ -73,3 +74,107 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = exact_dedup.copy_groups(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept",
                          F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is good, from its text and its site; ``kept`` if likely."""
+    scored = quality.score(read_table(spark, tables_dir, "documents"),
+                           read_table(spark, tables_dir, "labels"))
+    return scored.withColumn("kept", F.col("quality") >= 0.5)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document and every web page; ``page_id`` or ``doc_id`` is null.
+
+    Documents have their source as host. Pages add the language their markup declares
+    and the suffix of their address.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    pages = read_table(spark, tables_dir, "pages")
+    host = F.lower(F.parse_url("url", F.lit("HOST")))
+    lang = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\slang=[\"']?([a-z]+)", 1))
+    null = F.lit(None).cast("string")
+    texts = docs.select(
+        "doc_id", F.lit(None).cast("long").alias("page_id"), "text", F.lit(False).alias("markup"),
+        null.alias("declared"), null.alias("suffix"), F.col("source").alias("host"))
+    texts = texts.unionByName(pages.select(
+        F.lit(None).cast("long").alias("doc_id"), "page_id", F.col("html").alias("text"),
+        F.lit(True).alias("markup"), F.nullif(lang, F.lit("")).alias("declared"),
+        F.substring_index(host, ".", -1).alias("suffix"), host.alias("host")))
+    return language.identify(texts, language.train(docs))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log-probability under a model of nine tenths of the documents.
+
+    A checksum of the id holds a tenth of them out of training.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0,
+                          F.lit(False))
+    model = ngrams.train(docs.where(~held_out))
+    return ngrams.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of each document: where they stand, their labels and strictness."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text in utf8(batch.column(1)):
+                found = licences.scan(text)
+                at = [word for word, _ in found.places]
+                standing = {label for _, label in found.places}
+                rows.append((found.n_words, len(at), min(at, default=None), max(at, default=None),
+                             ",".join(sorted(standing)), ",".join(sorted(found.labels)),
+                             found.strictness))
+            columns = zip(*rows) if rows else [()] * 7
+            kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *map(pa.array, columns, kinds)],
+                ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels",
+                 "labels", "score"])
+
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return docs.mapInArrow(run, "doc_id long, n_words long, n_base long, first_word long,"
+                                " last_word long, base_labels string, labels string, score double")
+
+
+def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well fingerprints recognise a text whose last third was replaced.
+
+    The new ending is the start of the next document by falling id, with whose fingerprint
+    each one is compared as well.
+    """
+    rows = syncmers.with_next(read_table(spark, tables_dir, "documents"))
+    size = F.length("text")
+    kept = F.substring("text", F.lit(1), size - F.floor(size / 3).cast("int"))
+    rows = rows.select("doc_id", size.cast("long").alias("n_chars"), "next_anchors",
+                       F.concat(kept, "next_start").alias("edited"),
+                       syncmers.anchors(F.col("text")).alias("own"))
+    rows = rows.withColumn("changed", syncmers.anchors(F.col("edited")))
+    return rows.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        syncmers.printed(F.col("own")).alias("fingerprint"),
+        syncmers.printed(F.col("changed")).alias("edited_fingerprint"),
+        syncmers.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        syncmers.likeness(F.col("own"), F.col("next_anchors")).alias("near_next"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts by kind and all positions."""
+    found = private_data.personal_data(read_table(spark, tables_dir, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{kind}") for kind in private_data.KINDS]
+    return found.select("doc_id", *counts,
+                        F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
