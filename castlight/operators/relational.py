@@ -107,7 +107,8 @@ def top_k_per_group(df: DataFrame, group: str, order: Sequence[Column], k: int,
               .where(F.col(rank_col) <= k))
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
+                rank_type: str = "int") -> DataFrame:
     """Number every row 1..N by ``order`` without moving the rows to one task.
 
     A window with no partitioning would sort all rows in a single task. Here
@@ -130,7 +131,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
         .alias("_offset"),
     ).fillna(0, subset=["_offset"])
     ranked = located.join(F.broadcast(offsets), "_part", "inner")
-    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_idx") + 1).cast("int")).drop(
+    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_idx") + 1).cast(rank_type)).drop(
         "_rid", "_part", "_idx", "_offset")
 
 
