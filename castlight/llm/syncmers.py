@@ -75,10 +75,9 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     third of this one's length. Texts travel once; ranking works on ids, hashes and lengths.
     Rows that repeat id and text share one place; rows without an id come last.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                       F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
-        "doc_id", "text", F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"),
-        F.xxhash64("text").alias("hash"))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
+                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = rows.withColumn("hash", F.xxhash64("text"))
     places = rows.select("id", "hash", F.length("text").alias("size")).distinct()
     ranked = stored(global_rank(places, [F.desc("id"), F.desc("hash")], rank_type="long"),
                     "syncmers")
@@ -87,10 +86,11 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
                            F.floor(F.col("size") / 3).cast("int").alias("need"),
                            (F.col("rank") % F.lit(max(n, 1)) + 1).alias("rank"))
     follows = ranked.join(before, "rank").select("id", "hash", "before_id", "before_hash", "need")
+    # Both uses of this join read the same columns, so its exchange of the texts runs once.
     placed = rows.join(follows, ["id", "hash"])
     following = placed.dropDuplicates(["id", "hash"]).select(
         F.col("before_id").alias("id"), F.col("before_hash").alias("hash"),
         F.substring("text", F.lit(1), F.col("need")).alias("next_start"),
         anchors(F.col("text")).alias("next_anchors"))
     return placed.join(following, ["id", "hash"]).select(
-        "doc_id", "text", "next_start", "next_anchors")
+        F.nullif("id", F.lit(_NO_ID)).alias("doc_id"), "text", "next_start", "next_anchors")
