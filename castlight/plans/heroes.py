@@ -17,7 +17,7 @@ from castlight.operators import graph as G
 from castlight.operators.relational import arg_max, arg_min_all
 from castlight.session import output_dir
 from castlight.sources import tables
-from castlight.sources.store import materialize_once
+from castlight.sources.store import write_attempt
 
 DEFAULT_SOURCE = 5306
 DEFAULT_TARGET = 173
@@ -88,7 +88,7 @@ def parse_hero_graph(spark: SparkSession, tables_dir: str, out_dir: str | None =
     (``invalid`` under ``out_dir``, with their line_no)."""
     out_dir = out_dir or output_dir(spark, "parse_hero_graph", _key(tables_dir))
     lines = _lines(spark, tables_dir)
-    materialize_once(spark, f"{out_dir}/invalid", lambda: G.invalid_lines(lines))
+    write_attempt(f"{out_dir}/invalid", G.invalid_lines(lines))
     return G.adjacency(lines)
 
 

@@ -21,8 +21,8 @@ from castlight.operators import ratings as R
 from castlight.operators.relational import count_by, join_dimension, top_k, value_histogram
 from castlight.session import output_dir
 from castlight.sources import tables
-from castlight.sources.store import (complete_attempt, materialize_once, new_attempt,
-                                     prune_attempts)
+from castlight.sources.store import (complete_attempt, new_attempt, prune_attempts,
+                                     write_attempt)
 
 
 def _key(tables_dir: str) -> str:
@@ -117,9 +117,8 @@ def load_movies(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """
     out_dir = out_dir or output_dir(spark, "load_movies", _key(tables_dir))
     movies = tables.movies(spark, tables_dir)
-    catalog = materialize_once(spark, f"{out_dir}/catalog", lambda: R.clean_catalog(movies))
-    materialize_once(spark, f"{out_dir}/conflicts", lambda: R.catalog_conflicts(movies))
-    return spark.read.parquet(catalog)
+    write_attempt(f"{out_dir}/conflicts", R.catalog_conflicts(movies))
+    return write_attempt(f"{out_dir}/catalog", R.clean_catalog(movies))
 
 
 # --- ranked lists ------------------------------------------------------------
@@ -174,23 +173,21 @@ def load_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     then separate folders of the same committed write. Rejected rows carry
     ``reason`` and their number of ``copies``.
     """
-    out_dir = out_dir or output_dir(spark, "load_ratings", _key(tables_dir))
+    return _split_ratings(spark, tables_dir, out_dir).where("outcome = 'clean'").select(
+        *R.RATING_COLUMNS)
 
-    def build() -> DataFrame:
-        rows = R.classify_ratings(tables.ratings(spark, tables_dir))
-        return rows.withColumn("outcome", F.when(F.col("reason").isNull(), "clean")
-                                           .otherwise("rejected"))
 
-    written = materialize_once(spark, out_dir, build, partition_by=["outcome"])
-    return spark.read.parquet(f"{written}/outcome=clean").select(*R.RATING_COLUMNS)
+def _split_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None) -> DataFrame:
+    out_dir = out_dir or output_dir(spark, "load_ratings", _key(tables_dir))
+    rows = R.classify_ratings(tables.ratings(spark, tables_dir))
+    return write_attempt(out_dir, rows.withColumn(
+        "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("rejected")), ["outcome"])
 
 
 def load_ratings_rejected(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """The rejected side of ``load_ratings``: rows with their reason and copies."""
-    out_dir = out_dir or output_dir(spark, "load_ratings", _key(tables_dir))
-    load_ratings(spark, tables_dir, out_dir)
-    return spark.read.parquet(f"{complete_attempt(spark, out_dir)}/outcome=rejected")
+    return _split_ratings(spark, tables_dir, out_dir).where("outcome = 'rejected'")
 
 
 MERGE_LATEST_RATINGS_SQL = _LATEST_SQL
@@ -218,9 +215,6 @@ def merge_latest_ratings(spark: SparkSession, tables_dir: str,
                          target_dir: str | None = None) -> DataFrame:
     """Each user's latest valid rating per film, merged into a keyed table."""
     target_dir = target_dir or output_dir(spark, "merge_latest_ratings", _key(tables_dir))
-    if complete_attempt(spark, target_dir):
-        # Already merged from these tables; merging again gives the same table.
-        return spark.read.parquet(complete_attempt(spark, target_dir))
     return merge_latest(spark, target_dir, tables.ratings(spark, tables_dir))
 
 

@@ -11,7 +11,7 @@ from castlight.operators.relational import (count_by, filter_below, select_colum
                                             shift_column, sql_query)
 from castlight.session import output_dir
 from castlight.sources import tables
-from castlight.sources.store import materialize_once
+from castlight.sources.store import write_attempt
 
 PEOPLE_COLUMNS = ["person_id", "name", "age", "num_friends"]
 
@@ -55,10 +55,9 @@ def people_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     ``under_21`` and ``age_plus_ten``.
     """
     out_dir = out_dir or output_dir(spark, "people_profile", _key(tables_dir))
-    materialize_once(spark, f"{out_dir}/names", lambda: people_names(spark, tables_dir))
-    materialize_once(spark, f"{out_dir}/under_21", lambda: people_under_21(spark, tables_dir))
-    materialize_once(spark, f"{out_dir}/age_plus_ten",
-                     lambda: people_age_plus_ten(spark, tables_dir))
+    write_attempt(f"{out_dir}/names", people_names(spark, tables_dir))
+    write_attempt(f"{out_dir}/under_21", people_under_21(spark, tables_dir))
+    write_attempt(f"{out_dir}/age_plus_ten", people_age_plus_ten(spark, tables_dir))
     return count_by(tables.people(spark, tables_dir), "age")
 
 
@@ -111,9 +110,5 @@ def load_people(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """Check ``person_id`` and store the people table with its declared types."""
     out_dir = out_dir or output_dir(spark, "load_people", _key(tables_dir))
     people = tables.people(spark, tables_dir)
-
-    def build() -> DataFrame:
-        check_identifier(people, "person_id")
-        return people
-
-    return spark.read.parquet(materialize_once(spark, out_dir, build)).select(*PEOPLE_COLUMNS)
+    check_identifier(people, "person_id")
+    return write_attempt(out_dir, people).select(*PEOPLE_COLUMNS)

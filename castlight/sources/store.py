@@ -96,6 +96,16 @@ def materialize_once(spark: SparkSession, base: str, build: Callable[[], DataFra
     return target
 
 
+def write_attempt(base: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a new attempt under ``base`` and read it back.
+
+    The schema is carried over, so a table without rows can be read too.
+    """
+    target = new_attempt(base)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 def stored_table(spark: SparkSession, base: str, build: Callable[[], DataFrame],
                  refresh: bool = False) -> DataFrame:
     """Read back the stored table, building it first if needed."""
