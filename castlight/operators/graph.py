@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from castlight.functions.text import all_integer_tokens, integer_token, quoted_tokens
 from castlight.functions.text import utf8_text, whitespace_tokens
+from castlight.operators.relational import global_rank
 from castlight.session import ensure_checkpoint_dir
 
 
@@ -117,12 +118,33 @@ def bfs_distances(edge_df: DataFrame, source: int, max_depth: int = 10) -> DataF
         if reached.isEmpty():
             break
         visited = visited.unionByName(reached.withColumn("distance", F.lit(depth)))
-        visited = visited.checkpoint(eager=True)
         frontier = reached
     e.unpersist()
     return visited
 
 
+def shortest_path(edge_df: DataFrame, source: int, target: int,
+                  max_depth: int = 10) -> DataFrame:
+    """``step, id``: the shortest walk of 1 to ``max_depth`` edges from source to target.
+
+    Of several such walks it is the one with the smallest ids, compared from the source
+    on; without one there are no rows. Distances to the target are found first. The walk
+    then goes on to the nearest successor each time, which is one row for the driver.
+    """
+    spark = edge_df.sparkSession
+    back = edge_df.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    left = bfs_distances(back, target, max_depth - 1)
+    path, distance = [int(source)], None
+    while distance != 0:
+        ahead = edge_df.where(F.col("src") == F.lit(path[-1])).select(F.col("dst").alias("id"))
+        best = left.join(ahead, "id", "left_semi").agg(F.min(F.struct("distance", "id"))).first()[0]
+        if best is None:
+            return spark.createDataFrame([], "step int, id long")
+        distance = best["distance"]
+        path.append(best["id"])
+    return spark.createDataFrame(list(enumerate(path)), "step int, id long")
+
+
 def multi_source_separation(edge_df: DataFrame, sources: Iterable[int], target: int,
                             max_depth: int = 10) -> DataFrame:
     """``source_id, degrees, arrivals`` for several sources in one traversal.
@@ -251,7 +273,9 @@ def pagerank(vertex_df: DataFrame, edge_df: DataFrame, damping: float = 0.85,
         return spark.createDataFrame([], "id long, rank double")
     weights = edge_df.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
     out_w = weights.groupBy("src").agg(F.sum("w").alias("_W"))
+    # Partitioned by source once: each iteration moves the ranks to the edges, not the edges.
     share = (weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src")
              .persist(StorageLevel.MEMORY_AND_DISK))
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     base = (vertex_df.select("id").join(has_out, "id", "left")
@@ -276,6 +300,8 @@ def pagerank(vertex_df: DataFrame, edge_df: DataFrame, damping: float = 0.85,
                   .first()[0])
         if change is not None and change < tol:
             break
+    else:
+        raise ArithmeticError(f"ranks have not settled after {max_iter} iterations")
     share.unpersist()
     return ranks.select("id", "rank")
 
@@ -291,6 +317,54 @@ def mutual_links(edge_df: DataFrame) -> DataFrame:
     return fwd.join(back, ["a", "b"], "inner")
 
 
+def triangles(vertex_df: DataFrame, edge_df: DataFrame) -> DataFrame:
+    """``id, neighbours, triangles`` of every vertex, edges taken without direction.
+
+    Each link points from the end with fewer neighbours to the other, so even a hub
+    points to few others, and pairs of a vertex's successors stay few. Every triangle is
+    found once, at the corner that points to both others.
+    """
+    ensure_checkpoint_dir(vertex_df.sparkSession)
+    links = undirected_pairs(edge_df).checkpoint(eager=True)
+    size = links.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
+    ahead = (links.join(size, "u")
+             .join(size.select(F.col("u").alias("v"), F.col("n").alias("m")), "v")
+             .where(F.struct("n", "u") < F.struct("m", "v")).select("u", "v")
+             .checkpoint(eager=True))
+    two = ahead.withColumnRenamed("v", "a").join(ahead.withColumnRenamed("v", "b"), "u")
+    closed = two.where("a < b").join(
+        links.select(F.col("u").alias("a"), F.col("v").alias("b")), ["a", "b"])
+    corners = (closed.select(F.explode(F.array("u", "a", "b")).alias("id"))
+               .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
+    return (vertex_df.join(size.select(F.col("u").alias("id"), F.col("n").alias("neighbours")),
+                           "id", "left").join(corners, "id", "left")
+            .fillna(0, ["neighbours", "triangles"]).select("id", "neighbours", "triangles"))
+
+
+def exact_reach(vertex_df: DataFrame, edge_df: DataFrame, hops: int) -> DataFrame:
+    """``id, reach``: exact number of vertices within ``hops`` edges, itself included.
+
+    What a vertex reaches is a set of bits over densely numbered vertices, kept in rows of
+    4 KB. A hop merges the sets of its successors, so no pair of vertices is ever a row.
+    """
+    ensure_checkpoint_dir(vertex_df.sparkSession)
+    numbers = global_rank(vertex_df, [F.col("id")], "number", "long").select("id", "number")
+    steps = edge_df.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    reached = vertex_df.select("id", F.col("id").alias("to"))
+    if hops > 0:
+        reached = reached.union(steps)
+    part = F.bitmap_bucket_number("number").alias("part")
+    near = (reached.join(numbers.withColumnRenamed("id", "to"), "to").groupBy("id", part)
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
+            .checkpoint(eager=True))
+    for _ in range(hops - 1):
+        pulled = steps.join(near, steps["dst"] == near["id"]).select("src", "part", "bits")
+        near = (near.union(pulled).groupBy("id", "part")
+                .agg(F.bitmap_or_agg("bits").alias("bits")).checkpoint(eager=True))
+    steps.unpersist()
+    return near.groupBy("id").agg(F.sum(F.bitmap_count("bits")).alias("reach"))
+
+
 def reach_sketches(vertex_df: DataFrame, edge_df: DataFrame, hops: int, lg_k: int = 12) -> DataFrame:
     """``id, reach``: estimated distinct vertices within ``hops`` edges, itself included.
 

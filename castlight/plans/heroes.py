@@ -293,8 +293,71 @@ def separation_report(spark: SparkSession, tables_dir: str, source: int = DEFAUL
         separation_line("degrees", "source_name", "target_name").alias("line"))
 
 
+SEPARATION_PATH_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM ({_EDGES_SQL})),
+near(id, d) AS (SELECT CAST({DEFAULT_TARGET} AS BIGINT), 0
+                UNION SELECT e.src, near.d + 1 FROM near JOIN e ON e.dst = near.id WHERE near.d < 9),
+dist AS (SELECT id, min(d) AS d FROM near GROUP BY id),
+best AS (SELECT min(dist.d) AS d FROM e JOIN dist ON dist.id = e.dst WHERE e.src = {DEFAULT_SOURCE}),
+walk(path, d) AS (
+  SELECT [CAST({DEFAULT_SOURCE} AS BIGINT)], d + 1 FROM best WHERE d IS NOT NULL
+  UNION ALL SELECT list_append(walk.path, dist.id), walk.d - 1
+  FROM walk JOIN e ON e.src = walk.path[-1] JOIN dist ON dist.id = e.dst AND dist.d = walk.d - 1),
+chosen AS (SELECT min(path) AS path FROM walk WHERE d = 0)
+SELECT CAST(step - 1 AS INTEGER) AS step, path[step] AS hero_id, n.name
+FROM (SELECT path, unnest(range(1, len(path) + 1)) AS step FROM chosen)
+LEFT JOIN ({_ONE_NAME_SQL}) n ON n.hero_id = path[step]"""
+
+
+def separation_path(spark: SparkSession, tables_dir: str, source: int = DEFAULT_SOURCE,
+                    target: int = DEFAULT_TARGET, max_depth: int = 10) -> DataFrame:
+    """The heroes along a shortest walk from ``source`` to ``target``, with their names."""
+    path = G.shortest_path(_edges(spark, tables_dir), source, target, max_depth)
+    names = _names(spark, tables_dir).join(
+        path.select(F.col("id").alias("hero_id")), "hero_id", "left_semi")
+    return (path.withColumnRenamed("id", "hero_id").join(G.one_name(names), "hero_id", "left")
+            .select("step", "hero_id", "name"))
+
+
 # --- whole-graph structure --------------------------------------------------------
 
+HERO_TRIANGLES_SQL = f"""
+WITH p AS (SELECT src AS u, dst AS v FROM ({_EDGES_SQL}) WHERE src <> dst
+           UNION SELECT dst, src FROM ({_EDGES_SQL}) WHERE src <> dst),
+n AS (SELECT u, count(*) AS neighbours FROM p GROUP BY u),
+t AS (SELECT a.u, count(*) AS triangles FROM p a JOIN p b ON b.u = a.u AND a.v < b.v
+      JOIN p c ON c.u = a.v AND c.v = b.v GROUP BY a.u)
+SELECT x.id AS hero_id, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbours >= 2
+            THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS clustering
+FROM ({_VERTICES_SQL}) x LEFT JOIN n ON n.u = x.id LEFT JOIN t ON t.u = x.id"""
+
+
+def hero_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles around each hero, and the share of its neighbours' pairs that are linked."""
+    lines = _lines(spark, tables_dir)
+    n = F.col("neighbours")
+    return G.triangles(G.vertices(lines), G.edges(lines)).select(
+        F.col("id").alias("hero_id"), "neighbours", "triangles",
+        F.when(n >= 2, F.col("triangles") / (n * (n - 1) / 2)).alias("clustering"))
+
+
+HERO_REACH_EXACT_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM ({_EDGES_SQL})),
+walk(hero_id, id, d) AS (
+  SELECT hero_id, hero_id, 0 FROM ({_DEGREES_SQL})
+  UNION SELECT walk.hero_id, e.dst, walk.d + 1 FROM walk JOIN e ON e.src = walk.id WHERE walk.d < 3)
+SELECT hero_id, count(DISTINCT id) AS reach FROM walk GROUP BY hero_id"""
+
+
+def hero_reach_exact(spark: SparkSession, tables_dir: str, hops: int = 3) -> DataFrame:
+    """Exact number of heroes within ``hops`` edges of each line-starting hero."""
+    lines = _lines(spark, tables_dir)
+    reach = G.exact_reach(G.vertices(lines), G.edges(lines), hops)
+    starters = G.degrees(lines).select(F.col("hero_id").alias("id"))
+    return reach.join(starters, "id", "left_semi").select(F.col("id").alias("hero_id"), "reach")
+
+
 MUTUAL_HERO_LINKS_SQL = f"""
 WITH c AS (SELECT src, dst, count(*) AS n FROM ({_EDGES_SQL}) WHERE src <> dst GROUP BY ALL)
 SELECT f.src AS a, f.dst AS b, f.n AS ab, r.n AS ba

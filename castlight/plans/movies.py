@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlight.functions.format import popular_line
+from castlight.functions.time import utc_wall_clock
 from castlight.operators import ratings as R
 from castlight.operators.relational import count_by, join_dimension, top_k, value_histogram
 from castlight.session import output_dir
@@ -275,9 +276,11 @@ def genre_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ratings and their mean per genre; a film counts once per genre."""
     genres = (R.clean_catalog(tables.movies(spark, tables_dir))
               .select("movie_id", F.explode(F.array_distinct("genres")).alias("genre")))
-    latest = current_ratings(spark, tables_dir).select("movie_id", "rating")
-    return (latest.join(genres, "movie_id", "inner")
-                  .groupBy("genre").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean")))
+    # Summed per film first, so a film with a tenth of all ratings joins as one row.
+    films = current_ratings(spark, tables_dir).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))
+    return (films.join(genres, "movie_id", "inner")
+                 .groupBy("genre").agg(F.sum("n").alias("n"), (F.sum("stars") / F.sum("n")).alias("mean")))
 
 
 USER_ACTIVITY_PROFILE_SQL = f"""
@@ -317,6 +320,43 @@ def duplicate_ratings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.where(F.col("copies") >= 2).select(*R.RATING_COLUMNS, "copies")
 
 
+RATINGS_FEED_QUALITY_SQL = f"""
+WITH d AS (SELECT *, count(*) AS copies FROM ratings GROUP BY ALL)
+SELECT CAST(ingested_at AS DATE) AS day, CAST(sum(copies) AS BIGINT) AS n_rows,
+       CAST(sum(copies - 1) AS BIGINT) AS repeats,
+       count(*) FILTER (WHERE rating IS NULL) AS null_rating,
+       count(*) FILTER (WHERE rating NOT IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)) AS out_of_range,
+       count(*) FILTER (WHERE rated_at IS NULL) AS null_rated_at,
+       count(*) FILTER (WHERE ingested_at - rated_at > INTERVAL 1 DAY) AS late,
+       count(*) FILTER (WHERE movie_id NOT IN (SELECT movie_id FROM movies)) AS uncatalogued,
+       count(*) FILTER (WHERE {_VALID_SQL}) AS loaded
+FROM d GROUP BY day"""
+
+
+def ratings_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the ratings feed delivered on each UTC day, and how much of it was faulty."""
+    def number(test: Column, name: str) -> Column:
+        return F.count(F.when(test, 1)).alias(name)
+
+    rows = R.classify_ratings(tables.ratings(spark, tables_dir))
+    delay_us = F.unix_micros("ingested_at") - F.unix_micros("rated_at")
+    # Counted per day and film before the catalog is looked up, so busy films join as few rows.
+    films = rows.groupBy(
+        F.to_date(utc_wall_clock(spark, F.col("ingested_at"))).alias("day"), "movie_id").agg(
+        F.sum("copies").alias("n_rows"), F.sum(F.col("copies") - 1).alias("repeats"),
+        number(F.col("rating").isNull(), "null_rating"),
+        number(~R.is_valid_rating(), "out_of_range"),
+        number(F.col("rated_at").isNull(), "null_rated_at"),
+        number(delay_us > F.lit(86_400_000_000), "late"),
+        F.count(F.lit(1)).alias("distinct"), number(F.col("reason").isNull(), "loaded"))
+    known = tables.movies(spark, tables_dir).select("movie_id", F.lit(True).alias("known")).distinct()
+    return films.join(known, "movie_id", "left").groupBy("day").agg(
+        *[F.sum(c).alias(c) for c in ("n_rows", "repeats", "null_rating", "out_of_range",
+                                      "null_rated_at", "late")],
+        F.sum(F.when(F.col("known"), 0).otherwise(F.col("distinct"))).alias("uncatalogued"),
+        F.sum("loaded").alias("loaded"))
+
+
 LATE_RATINGS_REPORT_SQL = """
 SELECT user_id, movie_id, rated_at, ingested_at,
        CAST((epoch_us(ingested_at) - epoch_us(rated_at)) // 1000000 AS BIGINT) AS lateness_seconds

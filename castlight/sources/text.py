@@ -8,41 +8,43 @@ All use Spark's file readers, so files are split and read in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from castlight.functions.text import clean_title, strip_outer_space
+from castlight.functions.text import integer_token, strip_outer_space
 
+_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
-class RecordError(ValueError):
-    """A delimited record lacks a required field or holds a malformed value."""
 
+def typed_records(records: DataFrame, schema: T.StructType, permissive: bool = False,
+                  skip: Column | None = None) -> DataFrame:
+    """Columns of the declared types from ``fields``, an array of texts.
 
-def _string_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-
-
-def typed_records(df: DataFrame, schema: T.StructType, permissive: bool = False) -> DataFrame:
-    """Convert string columns to the declared types.
-
-    By default a missing field or a value that does not convert fails the
-    job; with ``permissive`` it becomes null instead.
+    An empty field is null. A missing field or a value that does not convert fails the
+    job, even if rows are only counted, because the check is a filter; with
+    ``permissive`` it becomes null instead. Records for which ``skip`` holds are left out.
     """
-    cols = []
-    for field in schema.fields:
-        raw = strip_outer_space(F.col(field.name))
-        if isinstance(field.dataType, T.StringType):
-            value = F.col(field.name)
-        elif permissive:
-            value = raw.try_cast(field.dataType)
-        else:
-            converted = raw.try_cast(field.dataType)
-            value = F.when(converted.isNotNull(), converted).otherwise(F.raise_error(
-                F.format_string(f"bad or missing {field.name}: %s",
-                                F.coalesce(F.col(field.name), F.lit("<missing>")))))
-        cols.append(value.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    values, checks = [], F.lit(True)
+    for at, field in enumerate(schema.fields):
+        raw = F.get("fields", F.lit(at))
+        text = F.nullif(raw, F.lit(""))
+        value = text if isinstance(field.dataType, T.StringType) else (
+            strip_outer_space(text).try_cast(field.dataType))
+        values.append(value.alias(field.name))
+        checks = F.when(raw.isNull() | (text.isNotNull() & value.isNull()), F.raise_error(
+            F.concat(F.lit(f"bad or missing {field.name}: "), F.coalesce(raw, F.lit("<missing>"))))
+        ).otherwise(checks)
+    kept = F.lit(True) if permissive else checks
+    if skip is not None:
+        kept = F.when(skip, F.lit(False)).otherwise(kept)
+    return records.where(kept).select(*values)
+
+
+def _records(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """``fields`` of every line that is not blank; quotes are ordinary characters."""
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    return lines.select(F.split("value", rf"\Q{sep}\E", -1).alias("fields"))
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
@@ -52,9 +54,18 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     Extra trailing fields are ignored; a missing or malformed field fails the
     job unless ``permissive``.
     """
-    raw = (spark.read.schema(_string_schema(schema)).option("sep", sep).option("quote", "")
-           .option("mode", "PERMISSIVE").csv(path))
-    return typed_records(raw, schema, permissive)
+    return typed_records(_records(spark, path, sep), schema, permissive)
+
+
+def scan_joined_csv(spark: SparkSession, path: str, schema: T.StructType,
+                    sep: str = ",") -> DataFrame:
+    """Typed records of headed exports that were joined end to end, no quoting.
+
+    Every line whose first field is the first column's name is a header, wherever it
+    stands. A missing or malformed field fails the job.
+    """
+    header = F.get("fields", F.lit(0)) == F.lit(schema.fields[0].name)
+    return typed_records(_records(spark, path, sep), schema, skip=header)
 
 
 def drop_repeated_headers(df: DataFrame) -> DataFrame:
@@ -65,16 +76,23 @@ def drop_repeated_headers(df: DataFrame) -> DataFrame:
 
 def scan_header_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV whose first line names the fields; values stay text; header repeats dropped."""
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    raw = (spark.read.option("header", "true").option("escape", '"')
+           .option("inferSchema", "false").csv(path))
     return drop_repeated_headers(raw)
 
 
 def scan_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with quoted fields: commas inside quotes kept, every double quote
-    deleted and each cell trimmed."""
+    deleted and each cell trimmed; a cell left empty is null.
+
+    A line with too few or too many fields fails the job, even if rows are only counted.
+    """
     raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-           .option("inferSchema", "false").csv(path))
-    cleaned = raw.select(*[clean_title(F.col(c)).alias(c) for c in raw.columns])
+           .option("inferSchema", "false").option("mode", "FAILFAST")
+           .option("columnPruning", "false").csv(path))
+    cleaned = raw.select(*[F.nullif(F.regexp_replace(
+        F.replace(F.col(c), F.lit('"'), F.lit("")), r"^[\x00-\x20]+|[\x00-\x20]+$", ""),
+        F.lit("")).alias(c) for c in raw.columns])
     return drop_repeated_headers(cleaned)
 
 
@@ -83,6 +101,27 @@ def scan_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
 
 
+def column_types(df: DataFrame) -> DataFrame:
+    """``position, name, type, filled`` of each column of texts, judged by all rows.
+
+    A column is ``integer`` if every non-empty value is one of 64 bits, else ``double`` if
+    every one is a number, else ``string``, as is a column without values. One pass counts
+    for all columns.
+    """
+    def judged(at: int, name: str) -> Column:
+        value = F.nullif(F.col(f"`{name}`"), F.lit(""))
+        filled = F.count(value)
+        integers = F.count(F.when(integer_token(value), 1))
+        numbers = F.count(F.when(value.rlike(_NUMBER), 1))
+        kind = (F.when(filled == 0, "string").when(integers == filled, "integer")
+                .when(numbers == filled, "double").otherwise("string"))
+        return F.struct(F.lit(at).alias("position"), F.lit(name).alias("name"),
+                        kind.alias("type"), filled.alias("filled"))
+
+    judgements = F.array(*[judged(at, name) for at, name in enumerate(df.columns)])
+    return df.agg(judgements.alias("columns")).select(F.inline("columns"))
+
+
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, line``: text lines with an id that increases in file order.
 

@@ -23,6 +23,9 @@ CASES = [
     (H.separation_report, H.SEPARATION_REPORT_SQL),
     (H.mutual_hero_links, H.MUTUAL_HERO_LINKS_SQL),
     (H.hero_connected_components, H.HERO_CONNECTED_COMPONENTS_SQL),
+    (H.separation_path, H.SEPARATION_PATH_SQL),
+    (H.hero_triangles, H.HERO_TRIANGLES_SQL),
+    (H.hero_reach_exact, H.HERO_REACH_EXACT_SQL),
 ]
 
 
@@ -54,6 +57,24 @@ def test_separation_edge_cases(spark, scratch, source, target, degrees, arrivals
     assert (row["degrees"], row["arrivals"]) == (degrees, arrivals)
 
 
+@pytest.mark.parametrize("source,target,path", [
+    (1, 3, [1, 3]), (1, 4, [1, 2, 4]), (1, 5, [1, 2, 4, 5]), (5, 1, []), (1, 1, [1, 2, 1]),
+    (7, 7, [7, 7])])
+def test_separation_path_edge_cases(spark, scratch, source, target, path):
+    d = _graph(spark, scratch, SMALL)
+    rows = sorted(H.separation_path(spark, d, source, target).collect())
+    assert [(r["step"], r["hero_id"]) for r in rows] == list(enumerate(path))
+
+
+def test_triangles_and_exact_reach(spark, scratch):
+    d = _graph(spark, scratch, SMALL)
+    got = {r["hero_id"]: (r["neighbours"], r["triangles"]) for r in H.hero_triangles(spark, d).collect()}
+    assert got == {1: (2, 0), 2: (2, 0), 3: (2, 0), 4: (3, 0), 5: (1, 0), 6: (0, 0), 7: (0, 0)}
+    for hops, want in ((0, 1), (1, 3), (2, 4), (3, 5)):
+        reach = {r["hero_id"]: r["reach"] for r in H.hero_reach_exact(spark, d, hops).collect()}
+        assert reach[1] == want and reach[6] == reach[7] == 1
+
+
 def test_degrees_and_tie(spark, scratch):
     d = _graph(spark, scratch, SMALL)
     got = {r["hero_id"]: r["degree"] for r in H.hero_degrees(spark, d).collect()}

@@ -19,6 +19,7 @@ CASES = [
     (M.rating_distribution_by_movie, M.RATING_DISTRIBUTION_BY_MOVIE_SQL),
     (M.duplicate_ratings_report, M.DUPLICATE_RATINGS_REPORT_SQL),
     (M.late_ratings_report, M.LATE_RATINGS_REPORT_SQL),
+    (M.ratings_feed_quality, M.RATINGS_FEED_QUALITY_SQL),
     (M.current_ratings, M.MERGE_LATEST_RATINGS_SQL),
 ]
 

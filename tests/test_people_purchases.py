@@ -14,6 +14,8 @@ CASES = [
     (B.customer_purchase_stats, B.CUSTOMER_PURCHASE_STATS_SQL),
     (B.item_revenue, B.ITEM_REVENUE_SQL),
     (B.monthly_spend, B.MONTHLY_SPEND_SQL),
+    (B.also_bought_items, B.ALSO_BOUGHT_ITEMS_SQL),
+    (B.customer_retention, B.CUSTOMER_RETENTION_SQL),
 ]
 
 

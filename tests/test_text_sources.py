@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import types as T
 
 from castlight.operators import graph as G
+from castlight.plans import imports
 from castlight.sources import text
 
 PEOPLE = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
@@ -31,6 +32,37 @@ def test_missing_field_fails(spark, scratch):
         text.scan_delimited(spark, path, PEOPLE).collect()
 
 
+def test_faulty_lines_fail_even_when_only_counted(spark, scratch):
+    # Made-up rows for the test.
+    short = _write(scratch, "short.csv", "0,Will,33\n")
+    with pytest.raises(Exception, match="num_friends"):
+        text.scan_delimited(spark, short, PEOPLE).count()
+    quoted = _write(scratch, "quoted.csv", 'movieId,title,genres\n7,"A, B",Drama\n8,C\n')
+    with pytest.raises(Exception):
+        text.scan_quoted_csv(spark, quoted).count()
+
+
+def test_empty_fields_are_null(spark, scratch):
+    path = _write(scratch, "people.csv", '0, "Bo" ,,3\n')
+    assert [tuple(r) for r in text.scan_delimited(spark, path, PEOPLE).collect()] == [
+        (0, ' "Bo" ', None, 3)]
+
+
+def test_joined_ratings_exports(spark, scratch):
+    head = "userId,movieId,rating,timestamp\n"
+    path = _write(scratch, "joined.csv", f"{head}1,10,4.0,60\n{head}2,11,,\n")
+    rows = imports.ratings_csv(spark, path).orderBy("user_id").collect()
+    assert [tuple(r)[:3] for r in rows] == [(1, 10, 4.0), (2, 11, None)]
+    assert rows[0]["rated_at"].timestamp() == 60 and rows[1]["rated_at"] is None
+
+
+def test_column_types_are_judged_by_all_rows(spark, scratch):
+    path = _write(scratch, "odd.csv", 'a,b,c,d\n1,2,,"3"\n2,.5,,4\nx,1e3,,\n')
+    rows = imports.discovered_types(spark, {"odd": path}).orderBy("position").collect()
+    assert [tuple(r) for r in rows] == [("odd", 0, "a", "string", 3), ("odd", 1, "b", "double", 3),
+                                        ("odd", 2, "c", "string", 0), ("odd", 3, "d", "integer", 2)]
+
+
 def test_header_repeats_dropped(spark, scratch):
     path = _write(scratch, "ratings.csv",
                   "userId,movieId,rating\n1,10,4.0\nuserId,movieId,rating\n2,11,4\n")
