@@ -273,9 +273,7 @@ def pagerank(vertex_df: DataFrame, edge_df: DataFrame, damping: float = 0.85,
         return spark.createDataFrame([], "id long, rank double")
     weights = edge_df.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
     out_w = weights.groupBy("src").agg(F.sum("w").alias("_W"))
-    # Partitioned by source once: each iteration moves the ranks to the edges, not the edges.
     share = (weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
-             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src")
              .persist(StorageLevel.MEMORY_AND_DISK))
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     base = (vertex_df.select("id").join(has_out, "id", "left")
