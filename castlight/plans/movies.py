@@ -22,8 +22,8 @@ from castlight.operators import ratings as R
 from castlight.operators.relational import count_by, join_dimension, top_k, value_histogram
 from castlight.session import output_dir
 from castlight.sources import tables
-from castlight.sources.store import (complete_attempt, new_attempt, prune_attempts,
-                                     write_attempt)
+from castlight.sources.keyed import apply_changes, current_rows
+from castlight.sources.store import write_attempt
 
 
 def _key(tables_dir: str) -> str:
@@ -197,19 +197,11 @@ MERGE_LATEST_RATINGS_SQL = _LATEST_SQL
 def merge_latest(spark: SparkSession, target_dir: str, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` into the keyed current-ratings table stored at ``target_dir``.
 
-    The merge rewrites the table as the latest row per (user, film) over the
-    stored rows plus the batch. Because "latest" is a max, applying a batch
-    twice, or batches in any order, gives the same table; a stopped merge
-    leaves an uncommitted attempt that the next one ignores.
+    The table holds the latest row per (user, film). Because "latest" is a max,
+    applying a batch twice, or batches in any order, gives the same table.
     """
-    current = complete_attempt(spark, target_dir)
-    rows = batch.select(*R.RATING_COLUMNS)
-    if current:
-        rows = spark.read.parquet(current).select(*R.RATING_COLUMNS).unionByName(rows)
-    target = new_attempt(target_dir)
-    R.latest_per_key(rows).write.mode("errorifexists").parquet(target)
-    prune_attempts(spark, target_dir)
-    return spark.read.parquet(target)
+    apply_changes(spark, target_dir, R.latest_per_key(batch), R.latest_per_key)
+    return current_rows(spark, target_dir, R.latest_per_key)
 
 
 def merge_latest_ratings(spark: SparkSession, tables_dir: str,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,17 +35,26 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
 
 
-def complete_attempt(spark: SparkSession, base: str) -> str | None:
-    """The newest committed attempt under ``base``, or None."""
+def _attempts(spark: SparkSession, base: str) -> Iterator[str]:
+    """Committed attempts under ``base``, newest first."""
     fs, jpath = _fs(spark, base)
     if not fs.exists(jpath):
-        return None
+        return
     names = sorted((s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()),
                    reverse=True)
     for name in names:
         if name.startswith("attempt-") and is_complete(spark, f"{base}/{name}"):
-            return f"{base.rstrip('/')}/{name}"
-    return None
+            yield f"{base.rstrip('/')}/{name}"
+
+
+def complete_attempt(spark: SparkSession, base: str) -> str | None:
+    """The newest committed attempt under ``base``, or None."""
+    return next(_attempts(spark, base), None)
+
+
+def complete_attempts(spark: SparkSession, base: str) -> list[str]:
+    """All committed attempts under ``base``, newest first."""
+    return list(_attempts(spark, base))
 
 
 # Attempt folders created by this process; only these may ever be pruned.
