@@ -8,9 +8,13 @@ first; the last one is cut to fit and its rest is the next seed. So only the las
 window of a shard is not full.
 
 Document frequencies and the mean length come from all remainders, so scores do
-not depend on the shard. They are one number for each id of the vocabulary, which
-bounds what the tasks receive. The number of shards grows with the tokens, and rows
-are dealt by a hash of their position, so neither a hot source nor copies gather.
+not depend on the shard. They are one number for each id of the vocabulary.
+
+The number of shards grows with the tokens, so texts are dealt by content: each one
+joins the most similar of some sampled leaders, by short random projections of their
+weighted terms. Groups keep together and lie beside similar ones; only one of more than
+half a shard may be split. So related texts meet at every size, and neither a hot source
+nor copies overfill a shard.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ from castlight.llm.corpus import stored
 K1, B = 1.2, 0.75
 QUERY_TERMS = 32           # a seed's most telling terms make its query
 SHARD_TOKENS = 4_000_000
+SKETCH = 64                # numbers in the projection of a text
+LEADERS, SAMPLED = 4, 256  # texts for each shard that lead groups, and that tell their sizes
 _PIECE = "doc_id long, doc_tokens long, start long, length long, ids binary"
 
 
@@ -102,6 +108,82 @@ def document_frequencies(rest: DataFrame, vocabulary: int) -> np.ndarray:
     return found
 
 
+@lru_cache(maxsize=2)
+def _directions(vocabulary: int) -> np.ndarray:
+    return np.random.default_rng(0).standard_normal((vocabulary, SKETCH), np.float32)
+
+
+def _sketches(texts: list[bytes], idf: np.ndarray) -> np.ndarray:
+    """Unit vectors, the closer the more telling terms two texts share."""
+    directions, rows = _directions(len(idf)), np.zeros((len(texts), SKETCH), np.float32)
+    for row, ids in zip(rows, texts):
+        terms, n = np.unique(np.frombuffer(ids, "<u4"), return_counts=True)
+        row[:] = (idf[terms] * (n / (n + K1)).astype(np.float32)) @ directions[terms]
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
+
+def _side_by_side(points: np.ndarray) -> np.ndarray:
+    """Order of the points that halves them again and again along their widest direction."""
+    if len(points) < 3:
+        return np.arange(len(points))
+    middle = points - points.mean(0)
+    widest = np.linalg.eigh(middle.T @ middle)[1][:, -1]
+    order = np.argsort(middle @ widest, kind="stable")
+    return np.concatenate([half[_side_by_side(points[half])]
+                           for half in np.array_split(order, 2)])
+
+
+def deal(rest: DataFrame, n: int, idf: np.ndarray, shards: int) -> DataFrame:
+    """The ``n`` rows of ``rest`` with a ``shard`` each, similar texts in the same one."""
+    if shards == 1:
+        return rest.withColumn("shard", F.lit(0))
+    chance = F.pmod(F.xxhash64("row"), F.lit(n))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _sketches(batch.column(1).to_pylist(), idf)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([v.tobytes() for v in found], pa.binary())],
+                ["row", "sketch"])
+
+    led = rest.where(chance < max(64, LEADERS * shards)).select("row", "ids")
+    found = sorted(led.mapInArrow(sketch, "row long, sketch binary").collect())
+    leaders = np.array([np.frombuffer(v, np.float32) for _, v in found]).reshape(-1, SKETCH)
+    leaders = leaders[_side_by_side(leaders)]
+
+    def groups(texts: list[bytes]) -> np.ndarray:
+        return np.concatenate([
+            (_sketches(texts[at:at + 256], idf) @ leaders.T).argmax(1)
+            for at in range(0, len(texts), 256)] or [np.zeros(0, np.int64)])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(groups(batch.column(1).to_pylist())), batch.column(0)],
+                ["group", "length"])
+
+    sampled = rest.where(chance < max(4096, SAMPLED * shards)).select("length", "ids")
+    sizes = np.zeros(len(leaders))
+    for group, size in (sampled.mapInArrow(measure, "group long, length long")
+                        .groupBy("group").agg(F.sum("length")).collect()):
+        sizes[group] = size
+    sizes *= shards / sizes.sum()  # in shards
+    starts = np.cumsum(sizes) - sizes
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group = groups(batch.column("ids").to_pylist())
+            # Multiples of the golden ratio spread a large group's rows evenly.
+            row = batch.column("row").to_numpy().astype(np.uint64)
+            spread = (row * np.uint64(0x9E3779B97F4A7C15)) / 2.0 ** 64
+            within = np.where(sizes[group] > 0.5, spread, 0.5)
+            shard = np.minimum(starts[group] + within * sizes[group], shards - 1).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard)],
+                                             [*batch.schema.names, "shard"])
+
+    return rest.mapInArrow(place, f"{_PIECE}, row long, shard int")
+
+
 class _Index:
     """BM25 inverted index over the remainders of one shard."""
 
@@ -191,8 +273,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
             "ids": [texts[t][a:a + n].tobytes() for t, a, n in zip(text, at, length)],
             "sequence_id": 2 * number + 1, "offset": offset})
 
-    dealt = rest.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int"))
-    packed = dealt.groupBy("shard").applyInArrow(run, f"{_PIECE}, sequence_id long, offset long")
+    packed = deal(rest, n, idf, shards).groupBy("shard").applyInArrow(run, f"{_PIECE}, sequence_id long, offset long")
     whole = cut.where(F.col("length") == window).select(
         *[c for c in cut.columns if c != "row"], (2 * F.col("row")).alias("sequence_id"),
         F.lit(0).cast("long").alias("offset"))

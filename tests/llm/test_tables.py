@@ -1,6 +1,7 @@
 """Text operators over small tables with odd rows, against plain Python versions."""
 
 import math
+import os
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from castlight.llm import exact_dedup, language, ngrams, private_data, quality, simhash, syncmers
+from castlight.llm import (exact_dedup, language, ngrams, packing, private_data, quality, simhash,
+                           syncmers)
 
 # Invented rows: nulls, empty texts, repeated rows, ties, a clashing extra column.
 ROWS = [(1, "one  two\tthree", "x"), (2, "one two three", "y"), (2, "one two three", "y"),
@@ -136,6 +138,25 @@ def test_personal_data(spark, docs, none):
     assert private_data.personal_data(none).count() == 0
 
 
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
+def test_related_texts_share_windows_in_many_shards(spark):
+    rng = np.random.default_rng(5)
+    topics = [[f"{a}{b}" for a in rng.choice(list("bcdfghklmnprst"), 6) for b in
+               rng.choice(["ara", "elo", "imu", "ota", "une"], 5)] for _ in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(topics[i % 40], 30)), "")
+                                  for i in range(1600)], SCHEMA)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = packing.pack(docs, path, window=256, shard_tokens=4000).collect()
+    assert sum(r["length"] for r in rows) == sum(r["doc_tokens"] for r in rows if r["start"] == 0)
+    assert {r["doc_id"] for r in rows} == set(range(1600))
+    assert len({r["sequence_id"] >> 33 for r in rows}) > 15
+    windows = {}
+    for r in rows:
+        windows.setdefault(r["sequence_id"], []).append(r["doc_id"] % 40)
+    alike = [Counter(w).most_common(1)[0][1] / len(w) for w in windows.values()]
+    assert np.mean(alike) > 0.7
+
+
 def test_pipeline_stages_keep_their_columns(spark, tmp_path):
     docs = [(i, f"text {i} " + " ".join(f"w{i * j % 89}" for j in range(50)), "en", "s", 9)
             for i in range(1, 20)]
