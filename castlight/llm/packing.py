@@ -32,7 +32,7 @@ from castlight.llm import bpe
 from castlight.llm.corpus import stored
 
 K1, B = 1.2, 0.75
-QUERY_TERMS = 32           # a seed's most telling terms make its query
+QUERY_TERMS = 32           # terms of a seed in a query; the most telling ones come first
 SHARD_TOKENS = 4_000_000
 SKETCH = 64                # numbers in the projection of a text
 LEADERS, SAMPLED = 4, 256  # texts for each shard that lead groups, and that tell their sizes
@@ -197,7 +197,7 @@ class _Index:
         weight = (idf[terms] * n * (K1 + 1) / (n + norm)).astype(np.float32)
         ends = np.cumsum(sizes)
         self._queries = [
-            terms[end - size:end][np.argsort(-weight[end - size:end], kind="stable")[:QUERY_TERMS]]
+            terms[end - size:end][np.argsort(-weight[end - size:end], kind="stable")]
             for size, end in zip(sizes, ends)]
         order = np.argsort(terms, kind="stable")
         self._docs, self._weights = of[order], weight[order]
@@ -205,12 +205,18 @@ class _Index:
         self.used = np.zeros(len(texts), bool)
 
     def neighbours(self, seed: int, n: int = 16) -> list[int]:
-        """Up to ``n`` unused documents that share terms with ``seed``, best first."""
-        scores = np.zeros(len(self.used), np.float32)
-        for term in self._queries[seed]:
-            at = slice(self._starts[term], self._starts[term + 1])
-            scores[self._docs[at]] += self._weights[at]
-        scores[self.used] = 0
+        """Up to ``n`` unused documents that share terms with ``seed``, best first.
+
+        Less telling terms are asked for only when no unused document has a better one.
+        """
+        scores, terms = np.zeros(len(self.used), np.float32), self._queries[seed]
+        for first in range(0, len(terms), QUERY_TERMS):
+            for term in terms[first:first + QUERY_TERMS]:
+                at = slice(self._starts[term], self._starts[term + 1])
+                scores[self._docs[at]] += self._weights[at]
+            scores[self.used] = 0
+            if scores.any():
+                break
         best = np.argpartition(-scores, n)[:n] if len(scores) > n else np.arange(len(scores))
         best = best[scores[best] > 0]
         return best[np.lexsort((best, -scores[best]))].tolist()

@@ -49,6 +49,14 @@ def test_windows_are_filled_with_related_texts():
     assert sum(len(topic) == 1 for topic in together.values()) > 0.7 * len(together)
 
 
+def test_less_telling_terms_find_neighbours_too():
+    idf = np.linspace(5, 1, 100)
+    seed, other, related = np.arange(60), np.arange(80, 90), np.arange(55, 65)
+    index = packing._Index([seed, other, related], idf, 30.0)
+    index.used[0] = True
+    assert index.neighbours(0) == [2]
+
+
 @pytest.mark.parametrize("text,expected", [
     ("MIT", ({"mit"}, 0.1)),
     ("(MIT OR GPL-2.0-only) AND CC0-1.0", ({"mit", "gpl", "cc0"}, 0.1)),
