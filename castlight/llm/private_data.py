@@ -1,12 +1,14 @@
 """Personal data by weak supervision, in built-in functions only.
 
-Four base rules find e-mail addresses, IP addresses, card and phone numbers. Other long
-identifiers (keys, tokens, account numbers) have no exact rule. For these, labelers vote:
+Four base rules find e-mail addresses, IP addresses, card and phone numbers. Other secrets
+(keys, passwords, account numbers) have no exact rule. Candidates are long identifiers, and
+whatever follows a word that introduces such data. For these, labelers vote:
 one by the shape of the string, one by a gazetteer of words that introduce such data, one by
 the punctuation before it, one by its looking like a word or plain number.
 Expectation-maximisation estimates how reliable each labeler is from how they agree, and
 its soft labels train the final span classifier, which also sees the string's length and
-make-up. Both work on counts of equal votes and features, a table of bounded size.
+make-up. Both work on counts of equal votes and features, a table of bounded size. Short
+introduced values are judged apart from long identifiers, as their make-up tells other things.
 
 Positions are code points, ends exclusive. Null text counts as empty.
 """
@@ -40,6 +42,20 @@ GAZETTEER = ("token", "key", "secret", "password", "passwd", "pwd", "auth", "bea
              "account", "iban", "ssn", "passport", "konto", "passwort", "compte", "clave",
              "contraseña")
 
+#: Those that name a value of one person, and seldom stand in other prose.
+PERSONAL = ("password", "passwd", "pwd", "passwort", "contraseña", "iban", "ssn", "passport")
+
+# What may stand between such a word and its value, as in "passport number is: ".
+_LINK = (r"(?:[ _-](?:number|code|no|nr|id)\b\.?)?[\"']?(?:[ \t]{0,2}[:=#]{1,2}|[ \t](?:is|was|ist|est|es)\b:?)?"
+         r"[ \t]{0,2}[\"']?")
+# A value is in groups that hold digits or, after an IBAN's first four, capitals; or it is one
+# string, without the punctuation that ends it.
+_VALUE = (r"(?:[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{1,4}(?![A-Za-z0-9])){2,8}+"
+          r"|(?:[A-Z]{1,3} )?[0-9]++(?:[ -][0-9]++)++(?![A-Za-z0-9])"
+          r"|[^\s\"'<>]*[^\s\"'<>.,;:)\]}?])")
+INTRODUCED = (rf"(?<=[\s:=#\"'])(?<=(?i:{'|'.join(GAZETTEER)}){_LINK})(?![\s:=#\"'])"
+              rf"(?!(?:is|was|ist|est|es|number|code|no|nr|id)\b){_VALUE}")
+
 # Values that each vote or feature of a candidate can take.
 _FEATURES = {"shape": 3, "listed": 2, "marked": 2, "plain": 2, "length": 6, "digits": 5}
 _VOTES = ("shape", "listed", "marked", "plain")
@@ -82,14 +98,21 @@ def _features(span: Column) -> Column:
     """Votes and features of a candidate, each a small number."""
     word, before = span["found"], F.lower(span["before"])
     digits = F.length(word) - F.length(F.translate(word, "0123456789", ""))
+    short = ~word.rlike(f"^{SECRET}$")
     return F.struct(
-        F.when(word.rlike("^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"), 2)
+        short.cast("int").alias("short"),
+        F.when(short, F.when(word.rlike("^(?=.*[0-9]).{6,}$"), 2)
+               .when(word.rlike(r"[a-z][A-Z]|[^\p{L}0-9.,'’-]"), 1).otherwise(0))
+        .when(word.rlike("^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"), 2)
         .when(word.rlike("[a-z]") & word.rlike("[A-Z]"), 1).otherwise(0).alias("shape"),
-        before.rlike(rf"(?:{'|'.join(GAZETTEER)})\W*$").cast("int").alias("listed"),
+        F.when(short, before.rlike(rf"(?:{'|'.join(PERSONAL)}){_LINK}$"))
+        .otherwise(before.rlike(rf"(?:{'|'.join(GAZETTEER)})\W*$")).cast("int").alias("listed"),
         before.rlike("[=:][ \"']*$").cast("int").alias("marked"),
-        word.rlike("^[0-9-]+$|^[A-Za-z]+-?[0-9]{1,4}$").cast("int").alias("plain"),
+        (~short & word.rlike("^[0-9-]+$|^[A-Za-z]+-?[0-9]{1,4}$")).cast("int").alias("plain"),
         F.least(F.lit(5), F.floor(F.length(word) / 10)).cast("int").alias("length"),
-        F.least(F.lit(4), F.floor(digits * 5 / F.length(word))).cast("int").alias("digits"))
+        # The shape of a short value already tells of its digits.
+        F.when(short, 0).otherwise(F.least(F.lit(4), F.floor(digits * 5 / F.length(word))))
+        .cast("int").alias("digits"))
 
 
 def _span(at: Column, rank: int, kind: str) -> Column:
@@ -109,7 +132,10 @@ def find_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
                          lambda s: _valid(kind, s["found"]))
         return F.transform(valid, lambda s: _span(s, KINDS.index(kind), kind))
 
-    candidates = F.transform(_located(text, SECRET, text.rlike("[0-9]")), lambda s: F.struct(
+    named = text.rlike(f"(?i:{'|'.join(GAZETTEER)})")
+    strings = F.when(named, _located(text, f"{INTRODUCED}|{SECRET}", named)).otherwise(
+        _located(text, SECRET, text.rlike("[0-9]")))
+    candidates = F.transform(strings, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), _features(s).alias("seen")))
     return docs.withColumns({"base": F.array_sort(F.concat(*map(of_kind, KINDS))), "candidates": candidates})
 
@@ -117,10 +143,12 @@ def find_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def estimate_labels(groups: list[Row], rounds: int = 100) -> list[float]:
     """Probability that each group of equal votes is personal data.
 
-    Expectation-maximisation for independent labelers. It starts from the gazetteer, and
-    every share is held off 0 and 1 by one imagined candidate.
+    Expectation-maximisation for independent labelers. It starts from the gazetteer, for short
+    values from two labelers that agree, and every share is held off 0 and 1 by one imagined
+    candidate.
     """
-    belief = [0.9 if g["listed"] else 0.1 for g in groups]
+    belief = [0.9 if (g["listed"] + g["marked"] + (g["shape"] > 0) > 1 if g["short"]
+                      else g["listed"]) else 0.1 for g in groups]
     for _ in range(rounds):
         odds = _log_odds(groups, belief, _VOTES)
         new = [_probability(odds, g) for g in groups]
@@ -151,20 +179,28 @@ def _probability(odds: dict[str, list[float]], group: Row) -> float:
     return 1 / (1 + math.exp(-max(min(total, 50), -50)))
 
 
-def train(found: DataFrame) -> dict[str, list[float]]:
-    """The span classifier: log-odds for each value of each feature, from soft labels."""
+def train(found: DataFrame) -> list[dict[str, list[float]]]:
+    """The span classifier: log-odds for each value of each feature, from soft labels.
+
+    One for long identifiers, one for short values.
+    """
     seen = found.select(F.explode("candidates.seen").alias("seen")).select("seen.*")
     # One row for each combination of feature values, so at most their product.
-    groups = seen.groupBy(*_FEATURES).agg(F.count(F.lit(1)).alias("n")).collect()
-    return _log_odds(groups, estimate_labels(groups), tuple(_FEATURES))
+    groups = seen.groupBy("short", *_FEATURES).agg(F.count(F.lit(1)).alias("n")).collect()
+    kinds = [[g for g in groups if g["short"] == short] for short in (0, 1)]
+    return [_log_odds(kind, estimate_labels(kind), tuple(_FEATURES)) for kind in kinds]
 
 
-def add_secrets(found: DataFrame, odds: dict[str, list[float]], least: float = 0.5) -> DataFrame:
+def add_secrets(found: DataFrame, odds: list[dict[str, list[float]]], least: float = 0.5) -> DataFrame:
     """``found`` with ``spans``: the base ones and the candidates the classifier accepts."""
-    def accepted(span: Column) -> Column:
+    def total(span: Column, odds: dict[str, list[float]]) -> Column:
         weights = [F.element_at(F.array(*map(F.lit, values)), span["seen"][name] + 1)
                    for name, values in odds.items() if name]
-        return reduce(Column.__add__, weights, F.lit(odds[""][0])) >= math.log(least / (1 - least))
+        return reduce(Column.__add__, weights, F.lit(odds[""][0]))
+
+    def accepted(span: Column) -> Column:
+        long, short = (total(span, kind) for kind in odds)
+        return F.when(span["seen"]["short"] == 1, short).otherwise(long) >= math.log(least / (1 - least))
 
     secrets = F.transform(F.filter("candidates", accepted),
                           lambda s: _span(s, len(KINDS), "secret"))

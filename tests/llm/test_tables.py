@@ -138,6 +138,20 @@ def test_personal_data(spark, docs, none):
     assert private_data.personal_data(none).count() == 0
 
 
+def test_short_and_grouped_secrets(spark):
+    # All numbers and passwords are made up for the test.
+    secrets = {"SSN: {}.": "123-45-6789", "my passport number is {}, he said": "C01X00T47",
+               "password: {}": "hunter2", "Password = '{}'": "correcthorse",
+               "IBAN {} at the bank": "DE89 3704 0044 0532 0130 00", "pwd={}": "s3cr3t!x"}
+    prose = ["the key to success", "on account of rain", "a token gesture", "passport control is slow",
+             "secret service", "an author writes", "forgot the password again", "key: practice"]
+    texts = [a.format(b) for a, b in secrets.items()] + prose * 5
+    rows = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    found = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]]
+             for r in private_data.personal_data(rows).collect()}
+    assert [found[i] for i in range(len(texts))] == [[b] for b in secrets.values()] + [[]] * 40
+
+
 @pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
 def test_related_texts_share_windows_in_many_shards(spark):
     rng = np.random.default_rng(5)
