@@ -5,6 +5,10 @@ hash, lies at one of the run's two ends. Whether a run is kept depends on nothin
 outside it, so a passage has the same anchors wherever it stands, and at least one in
 each eight runs. Anchors keep their order, which lets two texts be aligned.
 
+Strings too long for a word count as single characters, so unspaced prose has anchors too.
+Short texts have runs of characters instead. Around the limit a text has both kinds, told
+apart by the last bit, so two texts always share a kind if one is two thirds of the other.
+
 A text without such a run is one anchor. The word pair after the last word is that
 word alone. Null text counts as empty.
 """
@@ -19,6 +23,8 @@ from castlight.operators.relational import global_rank
 
 PAIRS = 8          # word pairs in a run
 RUN = PAIRS + 1    # words in a run
+LONGEST_WORD = 20
+WORDS_FROM, LETTERS_TO = 400, 600  # characters of texts with runs of words, of characters
 _NO_ID = -(1 << 63)
 
 
@@ -34,8 +40,8 @@ def _least_of_eight(pairs: Column) -> Column:
     return bound(wider(pairs, 1), lambda two: bound(wider(two, 2), lambda four: wider(four, 4)))
 
 
-def anchors(text: Column) -> Column:
-    """32-bit hashes of a text's closed syncmers, in order."""
+def _syncmers(words: Column, kind: int) -> Column:
+    """Hashes of the closed syncmers of a list of words or characters, in order."""
     def kept(words: Column, pairs: Column, least: Column) -> Column:
         def anchor(at: Column) -> Column:
             ends = F.least(F.element_at(pairs, at), F.element_at(pairs, at + (PAIRS - 1)))
@@ -48,18 +54,42 @@ def anchors(text: Column) -> Column:
     def whole(words: Column) -> Column:
         return F.array(F.hash(words))
 
-    words = F.split(F.lower(F.trim(F.coalesce(text, F.lit("")))), r"[ \t-\r]+")
-    return bound(words, lambda words: F.when(
+    found = bound(words, lambda words: F.when(
         F.size(words) < RUN, whole(words)).otherwise(
         bound(F.zip_with(words, _from(words, 2), lambda a, b: F.xxhash64(a, b)),
               lambda pairs: bound(_least_of_eight(pairs),
                                   lambda least: kept(words, pairs, least)))))
+    return F.transform(found, lambda a: a.bitwiseAND(F.lit(-2)).bitwiseOR(F.lit(kind)))
+
+
+def anchors(text: Column) -> Column:
+    """32-bit hashes of a text's closed syncmers, in order; those of words come first."""
+    none = F.array().cast("array<int>")
+
+    def letters(text: Column) -> Column:
+        return F.split(F.regexp_replace(text, r"[ \t-\r]+", " "), "")
+
+    def words(text: Column) -> Column:
+        found = F.split(text, r"[ \t-\r]+")
+        return F.when(text.rlike(rf"[^ \t-\r]{{{LONGEST_WORD + 1}}}"), F.flatten(F.transform(
+            found, lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, ""))
+            .otherwise(F.array(w))))).otherwise(found)
+
+    return bound(F.lower(F.trim(F.coalesce(text, F.lit("")))), lambda text: F.concat(
+        F.when(F.length(text) >= WORDS_FROM, _syncmers(words(text), 0)).otherwise(none),
+        F.when(F.length(text) <= LETTERS_TO, _syncmers(letters(text), 1)).otherwise(none)))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Shared anchors as a part of the longer fingerprint's, each counted once: 0 to 1."""
-    return (F.size(F.array_intersect(one, other))
-            / F.greatest(F.size(F.array_distinct(one)), F.size(F.array_distinct(other))))
+    def of_kind(kind: int) -> Column:
+        def chosen(found: Column) -> Column:
+            return F.filter(found, lambda a: a.bitwiseAND(F.lit(1)) == kind)
+
+        return bound(chosen(one), lambda a: bound(chosen(other), lambda b: F.size(F.array_intersect(a, b))
+                     / F.greatest(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)), F.lit(1))))
+
+    return F.greatest(of_kind(0), of_kind(1))
 
 
 def printed(found: Column) -> Column:

@@ -122,6 +122,20 @@ def test_fingerprints(spark, docs, none):
     assert syncmers.with_next(none).count() == 0
 
 
+def _likeness(spark, *pairs):
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string")
+    rows = rows.select("i", syncmers.anchors(F.col("a")).alias("a"), syncmers.anchors(F.col("b")).alias("b"))
+    return [r[0] for r in rows.orderBy("i").select(syncmers.likeness(F.col("a"), F.col("b"))).collect()]
+
+
+def test_short_and_unspaced_texts_are_like_their_edited_forms(spark):
+    short = "eight of these twelve words stay as they are before the end"
+    unspaced = "".join(chr(0x4e00 + i * i % 2003) for i in range(900))
+    found = _likeness(spark, (short, short[:40] + "something else here"),
+                      (unspaced, unspaced[:600] + unspaced[300:600][::-1]), (unspaced[:650], unspaced[:450]))
+    assert all(0.3 < x < 0.9 for x in found), found
+
+
 def test_personal_data(spark, docs, none):
     # The addresses and numbers are made up for the test.
     text = ("é a@b.c_x@d.e 1.2.3.4.5.6.7.8 300.1.1.1 or 4111 1111 1111 1111 +1 (293) 555-9179 @ "
