@@ -28,7 +28,7 @@ WORDS_FROM, LETTERS_TO = 400, 600  # characters of texts with runs of words, of
 _NO_ID = -(1 << 63)
 
 
-def _from(items: Column, start: int) -> Column:
+def _from(items: Column, start: int | Column) -> Column:
     return F.slice(items, start, F.size(items))
 
 
@@ -80,14 +80,48 @@ def anchors(text: Column) -> Column:
         F.when(F.length(text) <= LETTERS_TO, _syncmers(letters(text), 1)).otherwise(none)))
 
 
+def _aligned(one: Column, other: Column) -> Column:
+    """Number of anchors that two lists share at the offset most of them agree on."""
+    def placed(found: Column, side: int) -> Column:
+        return F.transform(found, lambda a, at: F.struct(
+            a.alias("anchor"), F.lit(side).alias("side"), at.alias("at")))
+
+    def firsts(places: Column) -> Column:  # repeats are paired by where they first stand
+        return F.filter(places, lambda p, i: (i == 0) | (
+            F.struct(p["anchor"], p["side"]) != F.struct(
+                F.get(places, i - 1)["anchor"], F.get(places, i - 1)["side"])))
+
+    def offsets(places: Column) -> Column:
+        return F.sort_array(F.filter(F.zip_with(places, _from(places, 2), lambda a, b: F.when(
+            a["anchor"] == b["anchor"], b["at"] - a["at"])), lambda d: d.isNotNull()))
+
+    def commonest(offsets: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(offsets) - 1), lambda i: (i == 0) | (
+            F.get(offsets, i) != F.get(offsets, i - 1)))
+        return bound(starts, lambda starts: F.array_max(F.zip_with(
+            starts, _from(starts, 2), lambda a, b: F.struct(
+                (F.coalesce(b, F.size(offsets)) - a).alias("n"),
+                F.get(offsets, a).alias("offset"))))["offset"])
+
+    def equal(offset: Column) -> Column:
+        return F.size(F.filter(F.zip_with(
+            _from(one, F.greatest(F.lit(1), 1 - offset)),
+            _from(other, F.greatest(F.lit(1), 1 + offset)), lambda a, b: a == b), lambda e: e))
+
+    places = F.sort_array(F.concat(placed(one, 0), placed(other, 1)))
+    return F.when(F.arrays_overlap(one, other), bound(places, lambda places: bound(
+        firsts(places), lambda first: bound(offsets(first), lambda found: bound(
+            commonest(found), equal))))).otherwise(0)
+
+
 def likeness(one: Column, other: Column) -> Column:
-    """Shared anchors as a part of the longer fingerprint's, each counted once: 0 to 1."""
+    """Anchors shared at a common offset as a part of the longer fingerprint's: 0 to 1."""
     def of_kind(kind: int) -> Column:
         def chosen(found: Column) -> Column:
             return F.filter(found, lambda a: a.bitwiseAND(F.lit(1)) == kind)
 
-        return bound(chosen(one), lambda a: bound(chosen(other), lambda b: F.size(F.array_intersect(a, b))
-                     / F.greatest(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)), F.lit(1))))
+        return bound(chosen(one), lambda a: bound(chosen(other), lambda b: _aligned(a, b)
+                     / F.greatest(F.size(a), F.size(b), F.lit(1))))
 
     return F.greatest(of_kind(0), of_kind(1))
 

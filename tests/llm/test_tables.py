@@ -136,6 +136,15 @@ def test_short_and_unspaced_texts_are_like_their_edited_forms(spark):
     assert all(0.3 < x < 0.9 for x in found), found
 
 
+def test_likeness_heeds_order_and_repeats(spark):
+    line = "one line of twelve words that is said again and again here "
+    a, b = (" ".join(f"{c}{i * i % 997}" for i in range(300)) for c in "ab")
+    often, swapped, same, later = _likeness(
+        spark, (line * 1000, line * 10), (f"{a} {b}", f"{b} {a}"), (line * 50, line * 50),
+        (a, "some words before it " + a))
+    assert often < 0.02 and swapped < 0.6 and same == 1 and later > 0.9
+
+
 def test_personal_data(spark, docs, none):
     # The addresses and numbers are made up for the test.
     text = ("é a@b.c_x@d.e 1.2.3.4.5.6.7.8 300.1.1.1 or 4111 1111 1111 1111 +1 (293) 555-9179 @ "
