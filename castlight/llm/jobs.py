@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlight.llm import (bpe, exact_dedup, language, licences, ngrams, packing, private_data,
-                           quality, simhash, syncmers)
+from castlight.llm import (bpe, exact_dedup, language, licences, ngrams, packing, periodic,
+                           private_data, quality, simhash, syncmers)
 from castlight.llm.corpus import read_table, utf8
 
 
@@ -178,3 +178,25 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each of ``docs``: the most repetitive one and digests of all.
+
+    ``collapsed_sha256`` is that of the text with one period left of each run.
+    """
+    found = periodic.collapse_runs(docs)
+
+    def better(best: Column, run: Column) -> Column:  # the first of equals stays
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"],
+                      run).otherwise(best)
+
+    lines = F.transform("runs", lambda r: F.concat_ws(
+        ",", *(r[name].cast("string") for name in ("start", "length", "period"))))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), better)
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length",
+        "best.period", F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
