@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlight.llm import (bpe, exact_dedup, language, licences, ngrams, packing, periodic,
-                           private_data, quality, simhash, syncmers)
+                           private_data, quality, simhash, syncmers, warc)
 from castlight.llm.corpus import read_table, utf8
 
 
@@ -200,3 +200,10 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         "best.period", F.expr("1000 * best.length div best.period").alias("exponent_milli"),
         F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web pages written as archives, read back and listed in one capture index."""
+    index = warc.capture_index(*warc.write_archives(read_table(spark, tables_dir, "pages")))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+                        "url_key", "captured_at", "part", "place")
