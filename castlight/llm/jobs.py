@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlight.llm import (bpe, exact_dedup, language, licences, ngrams, packing, periodic,
-                           private_data, quality, simhash, syncmers, warc)
+                           prefix_trie, private_data, quality, simhash, syncmers, warc)
 from castlight.llm.corpus import read_table, utf8
 
 
@@ -207,3 +207,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = warc.capture_index(*warc.write_archives(read_table(spark, tables_dir, "pages")))
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
                         "url_key", "captured_at", "part", "place")
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The trie of how conversations begin, and what storing each beginning once would save."""
+    return prefix_trie.prefix_trie(turns, conversations).withColumnsRenamed(
+        {"saved": "saved_tokens", "ends": "ends_sha256"})
