@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlight.llm import (bpe, exact_dedup, language, licences, ngrams, packing, periodic,
-                           prefix_trie, private_data, quality, simhash, syncmers, warc)
+                           prefix_trie, private_data, quality, simhash, warc)
 from castlight.llm.corpus import read_table, utf8
 
 
@@ -142,27 +142,6 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 " last_word long, base_labels string, labels string, score double")
 
 
-def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How well fingerprints recognise a text whose last third was replaced.
-
-    The new ending is the start of the next document by falling id, with whose fingerprint
-    each one is compared as well.
-    """
-    rows = syncmers.with_next(read_table(spark, tables_dir, "documents"))
-    size = F.length("text")
-    kept = F.substring("text", F.lit(1), size - F.floor(size / 3).cast("int"))
-    rows = rows.select("doc_id", size.cast("long").alias("n_chars"), "next_anchors",
-                       F.concat(kept, "next_start").alias("edited"),
-                       syncmers.anchors(F.col("text")).alias("own"))
-    rows = rows.withColumn("changed", syncmers.anchors(F.col("edited")))
-    return rows.select(
-        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        syncmers.printed(F.col("own")).alias("fingerprint"),
-        syncmers.printed(F.col("changed")).alias("edited_fingerprint"),
-        syncmers.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        syncmers.likeness(F.col("own"), F.col("next_anchors")).alias("near_next"))
-
-
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds personal data: counts by kind and all positions."""
     found = private_data.personal_data(read_table(spark, tables_dir, "documents"))

@@ -1,83 +1,65 @@
 """Document fingerprints from closed syncmers, in built-in functions only.
 
-Of all runs of nine words, a fingerprint keeps those whose smallest inner word pair, by
-hash, lies at one of the run's two ends. Whether a run is kept depends on nothing
-outside it, so a passage has the same anchors wherever it stands, and at least one in
-each eight runs. Anchors keep their order, which lets two texts be aligned.
-
-Strings too long for a word count as single characters, so unspaced prose has anchors too.
-Short texts have runs of characters instead. Around the limit a text has both kinds, told
-apart by the last bit, so two texts always share a kind if one is two thirds of the other.
-
-A text without such a run is one anchor. The word pair after the last word is that
-word alone. Null text counts as empty.
+A text is cut into short pieces, each up to and including a vowel, a space or a character
+beyond ASCII, at most four characters long. Of all runs of seven pieces, a fingerprint keeps
+those whose smallest inner pair of pieces, by hash, lies at one of the run's two ends.
+Whether a run is kept depends on nothing outside it, so a passage has the same anchors
+wherever it stands, and at least one in each five runs. Anchors keep their order, which lets
+two texts be aligned. Texts of every length and script, spaced or not, have the same kind of
+anchors; a run is some fifteen letters long, so even single sentences have several.
+
+A text of fewer pieces is one anchor. White space counts as one space, case does not count.
+The pair after the last piece is that piece alone. Null text counts as empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from castlight.llm.corpus import bound, stored
-from castlight.operators.relational import global_rank
+from castlight.llm.corpus import bound
 
-PAIRS = 8          # word pairs in a run
-RUN = PAIRS + 1    # words in a run
-LONGEST_WORD = 20
-WORDS_FROM, LETTERS_TO = 400, 600  # characters of texts with runs of words, of characters
-_NO_ID = -(1 << 63)
+PAIRS = 6          # pairs of pieces in a run
+RUN = PAIRS + 1    # pieces in a run
+_PIECE = r"(?s)[^aeiou \x{80}-\x{10FFFF}]{0,3}."
 
 
 def _from(items: Column, start: int | Column) -> Column:
     return F.slice(items, start, F.size(items))
 
 
-def _least_of_eight(pairs: Column) -> Column:
-    """For each position the least value from there to seven places on."""
+def _least_of_six(pairs: Column) -> Column:
+    """For each position the least value from there to five places on."""
     def wider(items: Column, by: int) -> Column:
         return F.zip_with(items, _from(items, 1 + by), lambda a, b: F.least(a, b))
 
-    return bound(wider(pairs, 1), lambda two: bound(wider(two, 2), lambda four: wider(four, 4)))
+    return bound(wider(pairs, 1), lambda two: bound(wider(two, 2), lambda four: wider(four, 2)))
 
 
-def _syncmers(words: Column, kind: int) -> Column:
-    """Hashes of the closed syncmers of a list of words or characters, in order."""
-    def kept(words: Column, pairs: Column, least: Column) -> Column:
+def _syncmers(pieces: Column) -> Column:
+    """Hashes of the closed syncmers of a list of pieces, in order."""
+    def kept(pairs: Column, least: Column) -> Column:
         def anchor(at: Column) -> Column:
             ends = F.least(F.element_at(pairs, at), F.element_at(pairs, at + (PAIRS - 1)))
-            return F.when(ends == F.element_at(least, at), F.hash(F.slice(words, at, RUN)))
-
-        starts = F.sequence(F.lit(1), F.size(words) - PAIRS)
-        return bound(F.filter(F.transform(starts, anchor), lambda a: a.isNotNull()),
-                     lambda found: F.when(F.size(found) > 0, found).otherwise(whole(words)))
+            inner = (F.element_at(pairs, at + i) for i in range(0, PAIRS, 2))
+            return F.when(ends == F.element_at(least, at),
+                          F.hash(*inner, F.element_at(pairs, at + (PAIRS - 1))))
 
-    def whole(words: Column) -> Column:
-        return F.array(F.hash(words))
+        starts = F.sequence(F.lit(1), F.size(pairs) - PAIRS)
+        return F.filter(F.transform(starts, anchor), lambda a: a.isNotNull())
 
-    found = bound(words, lambda words: F.when(
-        F.size(words) < RUN, whole(words)).otherwise(
-        bound(F.zip_with(words, _from(words, 2), lambda a, b: F.xxhash64(a, b)),
-              lambda pairs: bound(_least_of_eight(pairs),
-                                  lambda least: kept(words, pairs, least)))))
-    return F.transform(found, lambda a: a.bitwiseAND(F.lit(-2)).bitwiseOR(F.lit(kind)))
+    return bound(pieces, lambda pieces: F.when(
+        F.size(pieces) < RUN, F.array(F.hash(pieces))).otherwise(
+        bound(F.zip_with(pieces, _from(pieces, 2), lambda a, b: F.xxhash64(a, b)),
+              lambda pairs: bound(_least_of_six(pairs), lambda least: bound(
+                  kept(pairs, least), lambda found: F.when(F.size(found) > 0, found)
+                  .otherwise(F.array(F.hash(pairs))))))))
 
 
 def anchors(text: Column) -> Column:
-    """32-bit hashes of a text's closed syncmers, in order; those of words come first."""
-    none = F.array().cast("array<int>")
-
-    def letters(text: Column) -> Column:
-        return F.split(F.regexp_replace(text, r"[ \t-\r]+", " "), "")
-
-    def words(text: Column) -> Column:
-        found = F.split(text, r"[ \t-\r]+")
-        return F.when(text.rlike(rf"[^ \t-\r]{{{LONGEST_WORD + 1}}}"), F.flatten(F.transform(
-            found, lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, ""))
-            .otherwise(F.array(w))))).otherwise(found)
-
-    return bound(F.lower(F.trim(F.coalesce(text, F.lit("")))), lambda text: F.concat(
-        F.when(F.length(text) >= WORDS_FROM, _syncmers(words(text), 0)).otherwise(none),
-        F.when(F.length(text) <= LETTERS_TO, _syncmers(letters(text), 1)).otherwise(none)))
+    """32-bit hashes of a text's closed syncmers, in order."""
+    plain = F.lower(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]+", " ")))
+    return _syncmers(F.regexp_extract_all(plain, F.lit(_PIECE), 0))
 
 
 def _aligned(one: Column, other: Column) -> Column:
@@ -116,45 +98,11 @@ def _aligned(one: Column, other: Column) -> Column:
 
 def likeness(one: Column, other: Column) -> Column:
     """Anchors shared at a common offset as a part of the longer fingerprint's: 0 to 1."""
-    def of_kind(kind: int) -> Column:
-        def chosen(found: Column) -> Column:
-            return F.filter(found, lambda a: a.bitwiseAND(F.lit(1)) == kind)
-
-        return bound(chosen(one), lambda a: bound(chosen(other), lambda b: _aligned(a, b)
-                     / F.greatest(F.size(a), F.size(b), F.lit(1))))
-
-    return F.greatest(of_kind(0), of_kind(1))
+    return bound(one, lambda a: bound(other, lambda b: _aligned(a, b)
+                 / F.greatest(F.size(a), F.size(b))))
 
 
 def printed(found: Column) -> Column:
     """Anchors as a string of eight hexadecimal digits each."""
     return F.array_join(F.transform(found, lambda a: F.lower(F.lpad(
         F.hex(a.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))), "")
-
-
-def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, text, next_start, next_anchors``: each text and what follows it by falling id.
-
-    The last text is followed by the first. ``next_start`` is as much of the next text as a
-    third of this one's length. Texts travel once; ranking works on ids, hashes and lengths.
-    Rows that repeat id and text share one place; rows without an id come last.
-    """
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
-                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.withColumn("hash", F.xxhash64("text"))
-    places = rows.select("id", "hash", F.length("text").alias("size")).distinct()
-    ranked = stored(global_rank(places, [F.desc("id"), F.desc("hash")], rank_type="long"),
-                    "syncmers")
-    n = ranked.count()
-    before = ranked.select(F.col("id").alias("before_id"), F.col("hash").alias("before_hash"),
-                           F.floor(F.col("size") / 3).cast("int").alias("need"),
-                           (F.col("rank") % F.lit(max(n, 1)) + 1).alias("rank"))
-    follows = ranked.join(before, "rank").select("id", "hash", "before_id", "before_hash", "need")
-    # Both uses of this join read the same columns, so its exchange of the texts runs once.
-    placed = rows.join(follows, ["id", "hash"])
-    following = placed.dropDuplicates(["id", "hash"]).select(
-        F.col("before_id").alias("id"), F.col("before_hash").alias("hash"),
-        F.substring("text", F.lit(1), F.col("need")).alias("next_start"),
-        anchors(F.col("text")).alias("next_anchors"))
-    return placed.join(following, ["id", "hash"]).select(
-        F.nullif("id", F.lit(_NO_ID)).alias("doc_id"), "text", "next_start", "next_anchors")

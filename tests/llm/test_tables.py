@@ -116,10 +116,9 @@ def test_fingerprints(spark, docs, none):
     rows = spark.createDataFrame([(passage, "before it " + passage + " and after")], "a string, b string")
     a, b = rows.select(syncmers.anchors(F.col("a")), syncmers.anchors(F.col("b"))).first()
     assert len(set(a) & set(b)) >= len(set(a)) - 2
-    found = {r["doc_id"]: r for r in syncmers.with_next(docs).collect()}
-    assert len(found) == 8 and found[6]["next_start"] == " " and found[7]["next_start"][:4] == "a b "
-    assert syncmers.with_next(docs).count() == len(ROWS)
-    assert syncmers.with_next(none).count() == 0
+    rows = docs.union(none).select(syncmers.anchors(F.col("text")).alias("a"))
+    assert rows.select(F.min(F.size("a"))).first()[0] == 1
+    assert none.select(syncmers.anchors(F.col("text"))).count() == 0
 
 
 def _likeness(spark, *pairs):
@@ -128,12 +127,14 @@ def _likeness(spark, *pairs):
     return [r[0] for r in rows.orderBy("i").select(syncmers.likeness(F.col("a"), F.col("b"))).collect()]
 
 
-def test_short_and_unspaced_texts_are_like_their_edited_forms(spark):
-    short = "eight of these twelve words stay as they are before the end"
-    unspaced = "".join(chr(0x4e00 + i * i % 2003) for i in range(900))
-    found = _likeness(spark, (short, short[:40] + "something else here"),
-                      (unspaced, unspaced[:600] + unspaced[300:600][::-1]), (unspaced[:650], unspaced[:450]))
-    assert all(0.3 < x < 0.9 for x in found), found
+def test_a_text_is_like_its_beginning_at_every_length(spark):
+    rng = np.random.default_rng(2)
+    spaced = " ".join("".join(rng.choice(list("abdeinorstu"), rng.integers(2, 10))) for _ in range(900))
+    unspaced = "".join(chr(0x4e00 + i * i % 5003) for i in range(5000))
+    sizes = [50, 60, 75, 100, 200, 390, 400, 450, 599, 600, 650, 1000, 2000, 5000]
+    pairs = [(text[:n], text[:n * 3 // 5]) for text in (spaced, unspaced) for n in sizes]
+    found = _likeness(spark, *pairs)
+    assert all(0.2 < x < 0.9 for x in found) and all(0.5 < x < 0.7 for x in found[7:14]), found
 
 
 def test_likeness_heeds_order_and_repeats(spark):
