@@ -1,10 +1,10 @@
 """Document fingerprints from closed syncmers, in built-in functions only.
 
-A text is cut into short pieces, each up to and including a vowel, a space or a character
-beyond ASCII, at most four characters long. Of all runs of seven pieces, a fingerprint keeps
+A text is cut into short pieces, each up to and including an "a", a space or a character
+beyond ASCII, at most eight characters long. Of all runs of five pieces, a fingerprint keeps
 those whose smallest inner pair of pieces, by hash, lies at one of the run's two ends.
 Whether a run is kept depends on nothing outside it, so a passage has the same anchors
-wherever it stands, and at least one in each five runs. Anchors keep their order, which lets
+wherever it stands, and at least one in each three runs. Anchors keep their order, which lets
 two texts be aligned. Texts of every length and script, spaced or not, have the same kind of
 anchors; a run is some fifteen letters long, so even single sentences have several.
 
@@ -19,21 +19,21 @@ from pyspark.sql import functions as F
 
 from castlight.llm.corpus import bound
 
-PAIRS = 6          # pairs of pieces in a run
+PAIRS = 4          # pairs of pieces in a run
 RUN = PAIRS + 1    # pieces in a run
-_PIECE = r"(?s)[^aeiou \x{80}-\x{10FFFF}]{0,3}."
+_PIECE = r"(?s)[^a \x{80}-\x{10FFFF}]{0,7}."
 
 
 def _from(items: Column, start: int | Column) -> Column:
     return F.slice(items, start, F.size(items))
 
 
-def _least_of_six(pairs: Column) -> Column:
-    """For each position the least value from there to five places on."""
+def _least_of_four(pairs: Column) -> Column:
+    """For each position the least value from there to three places on."""
     def wider(items: Column, by: int) -> Column:
         return F.zip_with(items, _from(items, 1 + by), lambda a, b: F.least(a, b))
 
-    return bound(wider(pairs, 1), lambda two: bound(wider(two, 2), lambda four: wider(four, 2)))
+    return bound(wider(pairs, 1), lambda two: wider(two, 2))
 
 
 def _syncmers(pieces: Column) -> Column:
@@ -51,7 +51,7 @@ def _syncmers(pieces: Column) -> Column:
     return bound(pieces, lambda pieces: F.when(
         F.size(pieces) < RUN, F.array(F.hash(pieces))).otherwise(
         bound(F.zip_with(pieces, _from(pieces, 2), lambda a, b: F.xxhash64(a, b)),
-              lambda pairs: bound(_least_of_six(pairs), lambda least: bound(
+              lambda pairs: bound(_least_of_four(pairs), lambda least: bound(
                   kept(pairs, least), lambda found: F.when(F.size(found) > 0, found)
                   .otherwise(F.array(F.hash(pairs))))))))
 
