@@ -170,13 +170,30 @@ class ByteBPE:
     def _encode_word(self, word: str) -> bytes:
         return self._encode_chunk(" " + word)
 
+    def _encode_unspaced(self, text: str) -> Iterator[bytes]:
+        """Ids of a long text that cannot be cut at spaces, a block at a time."""
+        held, size = [], 0
+        for match in PIECES.finditer(text):
+            if len(piece := match.group()) <= _BLOCK:
+                held.append(self._pieces[piece])
+                size += len(piece)
+            if len(piece) > _BLOCK or size > _BLOCK:
+                yield b"".join(held)
+                held, size = [], 0
+            if len(piece) > _BLOCK:
+                for ids in self._encode_piece(piece.encode()):
+                    yield struct.pack(f"<{len(ids)}I", *ids)
+        yield b"".join(held)
+
     def _encode_plain(self, text: str) -> Iterator[bytes]:
         at = 0
         while at < len(text):
             cut = _CUT.search(text, at + _BLOCK)
             end = cut.start() if cut else len(text)
             block, at = text[at:end], end
-            if SPACE_BEFORE_SPACE.search(block):
+            if len(block) > 2 * _BLOCK:
+                yield from self._encode_unspaced(block)
+            elif SPACE_BEFORE_SPACE.search(block):
                 chunks = _CUT.split(block)
                 yield b"".join(self._words[c[1:]] if c[:1] == " " else self._encode_chunk(c)
                                for c in chunks)

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from castlight.llm.corpus import stored, utf8
 
@@ -78,7 +79,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> di
 def _likelihoods(texts: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     """``texts`` with ``evidence``: log-likelihoods by language in place of text and markup."""
     table = np.column_stack(list(model.values()))
-    kept = [c for c in texts.columns if c not in ("text", "markup")]
+    kept = ["own", "declared", "suffix", "host"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,8 +93,8 @@ def _likelihoods(texts: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
                 [*(batch.column(c) for c in kept), pa.array(found, pa.list_(pa.float64()))],
                 [*kept, "evidence"])
 
-    schema = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in kept)
-    return texts.mapInArrow(run, f"{schema}, evidence array<double>")
+    schema = texts.select(*kept).schema.add("evidence", T.ArrayType(T.DoubleType()))
+    return texts.mapInArrow(run, schema)
 
 
 def _posterior(logs: list[Column]) -> Column:
@@ -106,13 +107,18 @@ def identify(texts: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     """``texts`` without text and markup, with ``language`` and its ``probability``.
 
     Columns used are ``text``, ``markup`` (true if the text is HTML), ``declared``, ``suffix``
-    and ``host``; the others pass through. A null or empty one is no evidence. Texts without
-    any evidence get the most common language.
+    and ``host``; the others pass through, whatever their names, but for earlier results of
+    the same names. A null or empty one is no evidence, null text counts as empty. Texts
+    without any evidence get the most common language, all texts null if ``model`` knows none.
     """
+    found = ("language", "probability")
+    kept = [F.col(f"`{c}`") for c in texts.columns if c not in ("text", "markup", *found)]
     if not model:
-        raise ValueError("the model knows no language")
+        return texts.select(*kept, F.lit(None).cast("string").alias("language"),
+                            F.lit(None).cast("double").alias("probability"))
     langs, n = list(model), len(model)
-    rows = stored(_likelihoods(texts, model), "language")
+    packed = texts.select(F.struct(*kept).alias("own"), "text", "markup", "declared", "suffix", "host")
+    rows = stored(_likelihoods(packed, model), "language")
     rows = rows.withColumn("p", _posterior([F.col("evidence")[i] for i in range(n)]))
     sums = [F.sum(F.col("p")[i]).alias(f"s{i}") for i in range(n)]
     groups = stored(rows.groupBy("suffix", "host", "declared").agg(*sums), "language")
@@ -144,7 +150,5 @@ def identify(texts: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     fused = _posterior([F.col("evidence")[i] + F.log(prior[i]) + F.log(said[i])
                         for i in range(n)])
     best = F.array_max(F.arrays_zip(fused.alias("p"), F.array(*map(F.lit, langs)).alias("lang")))
-    kept = [c for c in texts.columns if c not in ("text", "markup")]
-    return joined.withColumn("_best", best).select(
-        *[F.col(c) for c in kept], F.col("_best.lang").alias("language"),
-        F.col("_best.p").alias("probability"))
+    return joined.withColumn("best", best).select(
+        "own.*", F.col("best.lang").alias("language"), F.col("best.p").alias("probability"))

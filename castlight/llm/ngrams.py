@@ -33,6 +33,7 @@ from castlight.llm.corpus import fresh_folder, stored, utf8
 START, END = np.uint64(1), np.uint64(2)
 BLOCK_TOKENS = 2_000_000    # counted together before they are sent
 SHARD_TEXT = 16 << 20       # bytes of text that a shard's bigrams come from, about
+OPEN_FILES = 256            # that a scoring worker keeps mapped, however many there are
 _LOW = np.uint64(0xFFFFFFFF)
 _GRAM = np.dtype([("first", "<u8"), ("second", "<u8"), ("n", "<u4")])
 _WORD = np.dtype([("word", "<u8"), ("n", "<u8"), ("after", "<u4"), ("once", "<u4"),
@@ -57,7 +58,7 @@ def _write(folder: str, kind: str, keys: np.ndarray, values: np.ndarray) -> str:
     return name
 
 
-@lru_cache(maxsize=None)
+@lru_cache(maxsize=OPEN_FILES)
 def _mapped(folder: str, name: str, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """Keys and values of a stored file, mapped into memory.
 

@@ -12,19 +12,20 @@ not depend on the shard. They are one number for each id of the vocabulary.
 
 The number of shards grows with the tokens, so texts are dealt by content: each one
 joins the most similar of some sampled leaders, by short random projections of their
-weighted terms. Groups keep together and lie beside similar ones; only one of more than
-half a shard may be split. So related texts meet at every size, and neither a hot source
-nor copies overfill a shard.
+weighted terms. Leaders are looked up in two steps, first by block, then within it; their
+number is fixed, so neither the tasks' memory nor the work for a text grows with the corpus.
+Groups keep together and lie beside similar ones; only one of more than half a shard may be
+split. So related texts meet, and neither a hot source nor copies overfill a shard.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,19 +33,23 @@ from castlight.llm import bpe
 from castlight.llm.corpus import stored
 
 K1, B = 1.2, 0.75
-QUERY_TERMS = 32           # terms of a seed in a query; the most telling ones come first
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 1_000_000
 SKETCH = 64                # numbers in the projection of a text
-LEADERS, SAMPLED = 4, 256  # texts for each shard that lead groups, and that tell their sizes
+LEADERS = 4096             # texts that lead groups, and
+BLOCK = 64                 # how many of them are compared together
+SAMPLED = 65_536           # texts that tell the sizes of groups
+_COMMON = 1 / 16           # of a shard's texts hold a term whose weights are kept as a full row
+_LONG = 50_000             # characters of white space, or of a word, for the compiled encoder
+_ENDLESS = re.compile(rf"(?<!\s)\s{{{_LONG}}}|(?<!\S)\S{{{_LONG}}}")
 _PIECE = "doc_id long, doc_tokens long, start long, length long, ids binary"
 
 
 class _Tokens(dict):
     """Ids of recent words, each with the space before it."""
 
-    def __init__(self, encoding: tiktoken.Encoding):
+    def __init__(self, codec: bpe.ByteBPE):
         super().__init__()
-        self._encoding = encoding
+        self._codec, self._encoding = codec, codec.compiled()
 
     def encode(self, text: str) -> bytes:
         ids = self._encoding.encode(text, allowed_special="all")
@@ -59,6 +64,8 @@ class _Tokens(dict):
         return ids
 
     def text(self, text: str) -> bytes:
+        if len(text) >= _LONG and _ENDLESS.search(text):
+            return b"".join(self._codec.encode(text))
         # A space after a character that is none always starts a new piece.
         if bpe.SPACE_BEFORE_SPACE.search(text):
             return self.encode(text)
@@ -68,7 +75,7 @@ class _Tokens(dict):
 
 @lru_cache(maxsize=2)
 def _tokens(path: str) -> _Tokens:
-    return _Tokens(bpe.load(path).compiled())
+    return _Tokens(bpe.load(path))
 
 
 def pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, id_col: str = "doc_id",
@@ -123,12 +130,12 @@ def _sketches(texts: list[bytes], idf: np.ndarray) -> np.ndarray:
 
 
 def _side_by_side(points: np.ndarray) -> np.ndarray:
-    """Order of the points that halves them again and again along their widest direction."""
+    """Order of the points that halves them again and again, between two that lie far apart."""
     if len(points) < 3:
         return np.arange(len(points))
-    middle = points - points.mean(0)
-    widest = np.linalg.eigh(middle.T @ middle)[1][:, -1]
-    order = np.argsort(middle @ widest, kind="stable")
+    one = points[np.linalg.norm(points - points.mean(0), axis=1).argmax()]
+    other = points[np.linalg.norm(points - one, axis=1).argmax()]
+    order = np.argsort(points @ (other - one), kind="stable")
     return np.concatenate([half[_side_by_side(points[half])]
                            for half in np.array_split(order, 2)])
 
@@ -146,15 +153,22 @@ def deal(rest: DataFrame, n: int, idf: np.ndarray, shards: int) -> DataFrame:
                 [batch.column(0), pa.array([v.tobytes() for v in found], pa.binary())],
                 ["row", "sketch"])
 
-    led = rest.where(chance < max(64, LEADERS * shards)).select("row", "ids")
+    led = rest.where(chance < LEADERS).select("row", "ids")
     found = sorted(led.mapInArrow(sketch, "row long, sketch binary").collect())
     leaders = np.array([np.frombuffer(v, np.float32) for _, v in found]).reshape(-1, SKETCH)
     leaders = leaders[_side_by_side(leaders)]
+    blocks = range(0, len(leaders), BLOCK)
+    centres = np.array([leaders[at:at + BLOCK].mean(0) for at in blocks])
 
     def groups(texts: list[bytes]) -> np.ndarray:
-        return np.concatenate([
-            (_sketches(texts[at:at + 256], idf) @ leaders.T).argmax(1)
-            for at in range(0, len(texts), 256)] or [np.zeros(0, np.int64)])
+        found = np.zeros(len(texts), np.int64)
+        for at in range(0, len(texts), 1024):
+            some = _sketches(texts[at:at + 1024], idf)
+            nearest = (some @ centres.T).argmax(1)
+            for block in np.unique(nearest):
+                own, first = np.flatnonzero(nearest == block), blocks[block]
+                found[at + own] = first + (some[own] @ leaders[first:first + BLOCK].T).argmax(1)
+        return found
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +176,7 @@ def deal(rest: DataFrame, n: int, idf: np.ndarray, shards: int) -> DataFrame:
                 [pa.array(groups(batch.column(1).to_pylist())), batch.column(0)],
                 ["group", "length"])
 
-    sampled = rest.where(chance < max(4096, SAMPLED * shards)).select("length", "ids")
+    sampled = rest.where(chance < SAMPLED).select("length", "ids")
     sizes = np.zeros(len(leaders))
     for group, size in (sampled.mapInArrow(measure, "group long, length long")
                         .groupBy("group").agg(F.sum("length")).collect()):
@@ -195,28 +209,30 @@ class _Index:
         of = np.repeat(np.arange(len(texts)), sizes)
         norm = K1 * (1 - B + B * lengths[of] / mean_length)
         weight = (idf[terms] * n * (K1 + 1) / (n + norm)).astype(np.float32)
-        ends = np.cumsum(sizes)
-        self._queries = [
-            terms[end - size:end][np.argsort(-weight[end - size:end], kind="stable")]
-            for size, end in zip(sizes, ends)]
-        order = np.argsort(terms, kind="stable")
+        self._terms = np.split(terms, np.cumsum(sizes)[:-1])
+        # Lists of common terms are full rows, which add up faster; the others name their texts.
+        seen = np.bincount(terms, minlength=len(idf))
+        common = np.flatnonzero(seen > _COMMON * len(texts))
+        self._row = np.full(len(idf), -1)
+        self._row[common] = np.arange(len(common))
+        full = self._row[terms] >= 0
+        self._rows = np.zeros((len(common), len(texts)), np.float32)
+        self._rows[self._row[terms[full]], of[full]] = weight[full]
+        order = np.flatnonzero(~full)
+        order = order[np.argsort(terms[order], kind="stable")]
         self._docs, self._weights = of[order], weight[order]
-        self._starts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=len(idf)))])
+        self._starts = np.append(0, np.cumsum(np.where(self._row < 0, seen, 0)))
         self.used = np.zeros(len(texts), bool)
 
     def neighbours(self, seed: int, n: int = 16) -> list[int]:
-        """Up to ``n`` unused documents that share terms with ``seed``, best first.
-
-        Less telling terms are asked for only when no unused document has a better one.
-        """
-        scores, terms = np.zeros(len(self.used), np.float32), self._queries[seed]
-        for first in range(0, len(terms), QUERY_TERMS):
-            for term in terms[first:first + QUERY_TERMS]:
-                at = slice(self._starts[term], self._starts[term + 1])
-                scores[self._docs[at]] += self._weights[at]
-            scores[self.used] = 0
-            if scores.any():
-                break
+        """Up to ``n`` unused documents that share terms with ``seed``, best first."""
+        terms = self._terms[seed]
+        rows = self._row[terms]
+        scores, rare = self._rows[rows[rows >= 0]].sum(axis=0), terms[rows < 0]
+        sizes = self._starts[rare + 1] - self._starts[rare]
+        at = np.repeat(self._starts[rare] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        scores += np.bincount(self._docs[at], self._weights[at], len(scores))
+        scores[self.used] = 0
         best = np.argpartition(-scores, n)[:n] if len(scores) > n else np.arange(len(scores))
         best = best[scores[best] > 0]
         return best[np.lexsort((best, -scores[best]))].tolist()

@@ -111,6 +111,24 @@ def test_language_from_text_and_evidence(spark):
     assert len(found) == 22 and found[0] == found[98] == "en" and found[99] == "de"
 
 
+def test_language_without_knowledge_and_with_clashing_columns(spark):
+    names = ["p", "prior", "above", "said", "evidence", "own", "best", "language"]
+    texts = spark.createDataFrame([("der hund", False, None, None, None, *range(8)),
+                                   (None, None, "en", "com", "a.com", *[None] * 8)],
+                                  "text string, markup boolean, declared string, suffix string, host string, "
+                                  + ", ".join(f"{n} int" for n in names))
+    nothing = language.train(texts.select("text", F.lit(None).cast("string").alias("lang")))
+    known = language.train(spark.createDataFrame([("der hund", "de"), ("the dog", "en")],
+                                                 "text string, lang string"))
+    for model, expected in ((nothing, {None}), (known, {"de", "en"})):
+        found = language.identify(texts, model)
+        assert found.columns == ["declared", "suffix", "host", *names[:-1], "language", "probability"]
+        rows = found.collect()
+        assert {r["language"] for r in rows} == expected
+        assert sorted(r["p"] or 0 for r in rows) == [0, 0] and {r["best"] for r in rows} == {6, None}
+    assert language.identify(texts.limit(0), known).count() == 0
+
+
 def test_fingerprints(spark, docs, none):
     passage = " ".join(f"w{i * i % 97}" for i in range(60))
     rows = spark.createDataFrame([(passage, "before it " + passage + " and after")], "a string, b string")

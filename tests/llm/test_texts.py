@@ -33,6 +33,16 @@ def test_ids_and_text_equal_the_library(vocabulary, monkeypatch):
         assert np.frombuffer(packing._tokens(vocabulary).text(text), "<u4").tolist() == ids
 
 
+@pytest.mark.parametrize("text", [" " * 600_000, "a\n" + "\r\n" * 200_000, "b" * 150_000 + "! c",
+                                  "漢字" * 100_000])
+def test_endless_runs_equal_the_library_and_come_in_blocks(vocabulary, text):
+    ids = Tokenizer.from_file(vocabulary).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(packing._tokens(vocabulary).text(text), "<u4").tolist() == ids
+    blocks = list(bpe.load(vocabulary).encode(text))
+    assert np.frombuffer(b"".join(blocks), "<u4").tolist() == ids
+    assert max(map(len, blocks)) <= 4 * (bpe._BLOCK + bpe.load(vocabulary).lookahead) + 4096
+
+
 def test_windows_are_filled_with_related_texts():
     rng = np.random.default_rng(0)
     topics = [np.arange(100), np.arange(100, 200)]
