@@ -17,7 +17,9 @@ from castlight.sources import tables
 DISTINCT_LG_K = 14
 # Quantile summaries keep rank error below n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-LATENESS_QUANTILES = [0.5, 0.9, 0.99, 0.999]
+# Films that the frequent-items sketch keeps counters for.
+TRACKED_FILMS = 10_000
+LATENESS_QUANTILES =[0.5, 0.9, 0.99, 0.999]
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str,
@@ -45,16 +47,18 @@ def approx_median_rating_per_movie(spark: SparkSession, tables_dir: str,
 
 def approx_heavy_hitter_movies(spark: SparkSession, tables_dir: str,
                                share: float = 0.01) -> DataFrame:
-    """Films holding at least ``share`` of all rating rows, with their row counts.
+    """Films holding at least ``share`` of all rating rows, with their estimated row counts.
 
-    One scan: per-film counts are combined map-side, so each task holds one
-    counter per film it saw, and the total is summed from those counters.
-    The counts are exact, which is within any error bound on the estimate.
+    One scan fills a frequent-items sketch of fixed size in every task, whatever the number
+    of films. Counts are off by less than a thousandth of all rows. Films just below the
+    share may appear, but none with less than half of it.
     """
-    counts = (tables.ratings(spark, tables_dir).groupBy("movie_id")
-              .agg(F.count(F.lit(1)).alias("est_rows")))
-    total = counts.agg(F.sum("est_rows")).scalar()
-    return counts.where(F.col("est_rows") >= F.lit(share) * total).select("movie_id", "est_rows")
+    found = tables.ratings(spark, tables_dir).agg(
+        F.expr(f"approx_top_k(movie_id, {int(2 / share)}, {TRACKED_FILMS})").alias("top"),
+        F.count(F.lit(1)).alias("n"))
+    return found.select("n", F.inline("top")).where(
+        F.col("count") >= F.lit(0.75 * share) * F.col("n")).select(
+            F.col("item").alias("movie_id"), F.col("count").alias("est_rows"))
 
 
 def approx_rating_lateness_quantiles(spark: SparkSession, tables_dir: str,

@@ -9,6 +9,7 @@ neither duplicates rows nor needs to delete anything.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -30,11 +31,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """A short name for what ``paths`` hold now, from the files' names, sizes and times.
+
+    Results stored under it are found again only while their input is unchanged.
+    """
+    seen = []
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            file = files.next()
+            seen.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(repr(sorted(seen)).encode()).hexdigest()[:16]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a fully committed Spark write."""
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
 
 
+def folders(spark: SparkSession, base: str) -> list[str]:
+    """Names of the folders in ``base``; none if it does not exist."""
+    fs, jpath = _fs(spark, base)
+    if not fs.exists(jpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+
+
 def _attempts(spark: SparkSession, base: str) -> Iterator[str]:
     """Committed attempts under ``base``, newest first."""
     fs, jpath = _fs(spark, base)

@@ -1,15 +1,16 @@
 """Jobs see rows that arrive after an earlier run, and lose none that arrive late."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from castlight.functions.wkt import coordinates_json, shape_problem
-from castlight.plans import movies, people, purchases
+from castlight.plans import movies, people, purchases, similarity, zones
 from castlight.sources.tables import SCHEMAS
-from castlight.streaming import jobs
+from castlight.streaming import jobs, similarities
 
 DAY = dt.datetime(2025, 3, 1, 12)
 
@@ -64,6 +65,47 @@ def test_stream_keeps_rows_that_land_late(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out/clean").count() == 2
 
 
+def test_stored_results_follow_their_input(spark, scratch):
+    tables, out = f"{scratch}/tables", f"{scratch}/out"
+    add(spark, tables, "zones", (1, "One", None, 5, None, "POINT (1 2)"))
+    add(spark, tables, "movies", (1, "A", "x"), (2, "B", "x"))
+    add(spark, tables, "ratings", (1, 1, 4.0, DAY, DAY), (1, 2, 4.0, DAY, DAY))
+
+    def results():
+        docs = zones.zones_feature_collection(spark, tables, out_dir=f"{out}/docs").first()["geojson"]
+        pairs = similarity.store_movie_similarities(spark, tables, f"{out}/pairs")
+        best = similarity.similar_movies(spark, tables, 1, 0.5, 0, store=f"{out}/pairs").first()
+        return (zones.export_zones_geojson(spark, tables, out_dir=f"{out}/export").count(),
+                docs.count('"Feature"'), pairs.first()["strength"], best["strength"],
+                sorted(pairs.inputFiles()))
+
+    first, again = results(), results()
+    assert first[:4] == (1, 1, 1, 1) and again == first  # unchanged input is not built again
+    add(spark, tables, "zones", (2, "Two", "b", None, 1.5, "POINT (3 4)"), (3, "Three", "b", 1, 1.5, None))
+    add(spark, tables, "ratings", (2, 1, 4.0, DAY, DAY), (2, 2, 4.0, DAY, DAY))
+    assert results()[:4] == (3, 3, 2, 2)
+
+
+def test_streamed_similarities_equal_a_full_build(spark, scratch, monkeypatch):
+    monkeypatch.setattr(similarities, "COMPACT_AFTER", 2)
+    rng, rows = random.Random(2), []
+    for n in range(6):
+        new = [(rng.randint(1, 4), rng.randint(1, 6), rng.choice([None, 0.0, 1.0, 4.5]), DAY, DAY)
+               for _ in range(12)]
+        rows += new
+        add(spark, scratch, "ratings", *new)
+        similarities.keep_similarities(jobs.rating_stream(spark, f"{scratch}/ratings.parquet"),
+                                       f"{scratch}/out")
+        # A batch that stopped before it was marked as finished runs again with the same rows.
+        batch = spark.createDataFrame(new, SCHEMAS["ratings"])
+        similarities.add_batch(batch, n, f"{scratch}/out/pairs")
+    found = similarities.current_similarities(spark, f"{scratch}/out")
+    full = similarity.movie_pair_similarities(spark, scratch)
+    plain = [sorted((r[0], r[1], None if r[2] is None else round(r[2], 9), r[3]) for r in t.collect())
+             for t in (found, full)]
+    assert plain[0] == plain[1] and len(plain[0]) == 15
+
+
 @pytest.mark.parametrize("shape,json", [
     ("POINT(.5 -1)", "[0.5,-1]"),
     ("LINESTRING (1 2,\n 3 4)", "[[1,2],[3,4]]"),
