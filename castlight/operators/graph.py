@@ -22,6 +22,8 @@ from castlight.functions.text import utf8_text, whitespace_tokens
 from castlight.operators.relational import global_rank
 from castlight.session import ensure_checkpoint_dir
 
+HUB_BLOCK = 1_000_000  # edges of one vertex that lie in the same partition, about
+
 
 # --- parsing ----------------------------------------------------------------
 
@@ -96,30 +98,58 @@ def one_name(names: DataFrame) -> DataFrame:
 
 # --- traversal --------------------------------------------------------------
 
-def _prepare_edges(edge_df: DataFrame) -> DataFrame:
-    """Distinct edges, partitioned by source and kept for the whole traversal."""
-    shuffle = int(edge_df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (edge_df.select("src", "dst").distinct()
-            .repartition(shuffle, "src").persist(StorageLevel.MEMORY_AND_DISK))
+class _Steps:
+    """Distinct edges, partitioned once by source and kept for a whole traversal.
 
+    The edges of a source with more than ``block`` of them are cut into blocks that lie in
+    different partitions; whoever follows them looks into each block.
+    """
 
-def bfs_distances(edge_df: DataFrame, source: int, max_depth: int = 10) -> DataFrame:
+    def __init__(self, edge_df: DataFrame, block: int):
+        spark = edge_df.sparkSession
+        links = edge_df.select("src", "dst").distinct()
+        n = F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int")
+        self._hubs = (links.groupBy("src").agg(n.alias("blocks")).where("blocks > 1")
+                      .checkpoint(eager=True))
+        self._any = not self._hubs.isEmpty()
+        part = F.lit(0)
+        if self._any:
+            links = links.join(self._hubs, "src", "left")
+            part = F.pmod(F.hash("dst"), F.coalesce("blocks", F.lit(1)))
+        self._edges = (links.select("src", part.alias("part"), "dst")
+                       .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src", "part")
+                       .persist(StorageLevel.MEMORY_AND_DISK))
+
+    def ahead(self, frontier: DataFrame) -> DataFrame:
+        """``frontier`` with ``id`` moved along every edge, repeats included."""
+        rest = [c for c in frontier.columns if c != "id"]
+        here = frontier.withColumnRenamed("id", "src").withColumn("part", F.lit(0))
+        if self._any:
+            here = here.join(self._hubs, "src", "left").withColumn("part", F.explode(
+                F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
+        return here.join(self._edges, ["src", "part"]).select(*rest, F.col("dst").alias("id"))
+
+    def release(self) -> None:
+        self._edges.unpersist()
+
+
+def bfs_distances(edge_df: DataFrame, source: int, max_depth: int = 10,
+                  block: int = HUB_BLOCK) -> DataFrame:
     """``id, distance``: least hop count from ``source`` for every vertex within
     ``max_depth`` hops; the source itself is at 0."""
     ensure_checkpoint_dir(edge_df.sparkSession)
     spark = edge_df.sparkSession
-    e = _prepare_edges(edge_df)
+    steps = _Steps(edge_df, block)
     visited = spark.createDataFrame([(int(source), 0)], "id long, distance int")
     frontier = visited.select("id")
     for depth in range(1, max_depth + 1):
-        reached = (frontier.join(e, frontier["id"] == e["src"]).select(F.col("dst").alias("id"))
-               .distinct().join(visited.select("id"), "id", "left_anti"))
-        reached = reached.checkpoint(eager=True)
+        reached = (steps.ahead(frontier).distinct()
+                   .join(visited.select("id"), "id", "left_anti").checkpoint(eager=True))
         if reached.isEmpty():
             break
         visited = visited.unionByName(reached.withColumn("distance", F.lit(depth)))
         frontier = reached
-    e.unpersist()
+    steps.release()
     return visited
 
 
@@ -146,7 +176,7 @@ def shortest_path(edge_df: DataFrame, source: int, target: int,
 
 
 def multi_source_separation(edge_df: DataFrame, sources: Iterable[int], target: int,
-                            max_depth: int = 10) -> DataFrame:
+                            max_depth: int = 10, block: int = HUB_BLOCK) -> DataFrame:
     """``source_id, degrees, arrivals`` for several sources in one traversal.
 
     ``degrees`` is the least n <= ``max_depth`` such that a walk of n edges
@@ -162,7 +192,7 @@ def multi_source_separation(edge_df: DataFrame, sources: Iterable[int], target:
     into_target = (edge_df.where(F.col("dst") == F.lit(int(target)))
                    .groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_in")))
     into_target = into_target.checkpoint(eager=True)
-    e = _prepare_edges(edge_df)
+    steps = _Steps(edge_df, block)
     src_list = sorted({int(s) for s in sources})
     seeds = spark.createDataFrame([(s, s) for s in src_list], "source_id long, id long")
     visited = seeds
@@ -174,16 +204,14 @@ def multi_source_separation(edge_df: DataFrame, sources: Iterable[int], target:
         for row in hits:
             found[int(row["source_id"])] = (depth, int(row["arrivals"]))
         live = frontier.where(~F.col("source_id").isin(list(found))) if found else frontier
-        reached = (live.join(e, live["id"] == e["src"])
-                   .select("source_id", F.col("dst").alias("id")).distinct()
-                   .join(visited, ["source_id", "id"], "left_anti"))
-        reached = reached.checkpoint(eager=True)
+        reached = (steps.ahead(live).distinct()
+                   .join(visited, ["source_id", "id"], "left_anti").checkpoint(eager=True))
         if reached.isEmpty():
             break
         visited = visited.unionByName(reached)
         frontier = reached
-    e.unpersist()
-    rows = [(s, *found.get(s, (None, 0))) for s in src_list]
+    steps.release()
+    rows =[(s, *found.get(s, (None, 0))) for s in src_list]
     return spark.createDataFrame(rows, "source_id long, degrees int, arrivals long")
 
 
