@@ -99,35 +99,38 @@ def one_name(names: DataFrame) -> DataFrame:
 # --- traversal --------------------------------------------------------------
 
 class _Steps:
-    """Distinct edges, partitioned once by source and kept for a whole traversal.
+    """Edges, partitioned once by source and kept for a whole run.
 
-    The edges of a source with more than ``block`` of them are cut into blocks that lie in
+    ``links`` has one row per edge: ``src``, ``dst`` and what else the edge carries. The
+    edges of a source with more than ``block`` of them are cut into blocks that lie in
     different partitions; whoever follows them looks into each block.
     """
 
-    def __init__(self, edge_df: DataFrame, block: int):
-        spark = edge_df.sparkSession
-        links = edge_df.select("src", "dst").distinct()
+    def __init__(self, links: DataFrame, block: int):
+        spark = links.sparkSession
+        self._carried = [c for c in links.columns if c not in ("src", "dst")]
         n = F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int")
         self._hubs = (links.groupBy("src").agg(n.alias("blocks")).where("blocks > 1")
                       .checkpoint(eager=True))
-        self._any = not self._hubs.isEmpty()
-        part = F.lit(0)
-        if self._any:
-            links = links.join(self._hubs, "src", "left")
-            part = F.pmod(F.hash("dst"), F.coalesce("blocks", F.lit(1)))
-        self._edges = (links.select("src", part.alias("part"), "dst")
-                       .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src", "part")
+        # A constant block number would drop out of the join's keys, and the edges, dealt by
+        # both, would have to move each time; so it is a key only where there are hubs.
+        self._keys = ["src"] if self._hubs.isEmpty() else ["src", "part"]
+        if "part" in self._keys:
+            links = links.join(self._hubs, "src", "left").withColumn(
+                "part", F.pmod(F.hash("dst"), F.coalesce("blocks", F.lit(1))))
+        self._edges = (links.select(*self._keys, "dst", *self._carried)
+                       .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *self._keys)
                        .persist(StorageLevel.MEMORY_AND_DISK))
 
     def ahead(self, frontier: DataFrame) -> DataFrame:
-        """``frontier`` with ``id`` moved along every edge, repeats included."""
+        """``frontier`` with ``id`` moved along every edge, beside what the edge carries."""
         rest = [c for c in frontier.columns if c != "id"]
-        here = frontier.withColumnRenamed("id", "src").withColumn("part", F.lit(0))
-        if self._any:
+        here = frontier.withColumnRenamed("id", "src")
+        if "part" in self._keys:
             here = here.join(self._hubs, "src", "left").withColumn("part", F.explode(
                 F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
-        return here.join(self._edges, ["src", "part"]).select(*rest, F.col("dst").alias("id"))
+        return here.join(self._edges, self._keys).select(
+            *rest, *self._carried, F.col("dst").alias("id"))
 
     def release(self) -> None:
         self._edges.unpersist()
@@ -139,7 +142,7 @@ def bfs_distances(edge_df: DataFrame, source: int, max_depth: int = 10,
     ``max_depth`` hops; the source itself is at 0."""
     ensure_checkpoint_dir(edge_df.sparkSession)
     spark = edge_df.sparkSession
-    steps = _Steps(edge_df, block)
+    steps = _Steps(edge_df.select("src", "dst").distinct(), block)
     visited = spark.createDataFrame([(int(source), 0)], "id long, distance int")
     frontier = visited.select("id")
     for depth in range(1, max_depth + 1):
@@ -192,7 +195,7 @@ def multi_source_separation(edge_df: DataFrame, sources: Iterable[int], target:
     into_target = (edge_df.where(F.col("dst") == F.lit(int(target)))
                    .groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_in")))
     into_target = into_target.checkpoint(eager=True)
-    steps = _Steps(edge_df, block)
+    steps = _Steps(edge_df.select("src", "dst").distinct(), block)
     src_list = sorted({int(s) for s in sources})
     seeds = spark.createDataFrame([(s, s) for s in src_list], "source_id long, id long")
     visited = seeds
@@ -268,10 +271,9 @@ def connected_components(vertex_df: DataFrame, edge_df: DataFrame) -> DataFrame:
             .select("id", F.coalesce("v", "id").alias("component")))
 
 
-def _pagerank_step(ranks: DataFrame, base: DataFrame, share: DataFrame, damping: float,
+def _pagerank_step(ranks: DataFrame, base: DataFrame, shares: _Steps, damping: float,
                    n: int, dangling: float) -> DataFrame:
-    inflow = (share.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-              .groupBy(F.col("dst").alias("id"))
+    inflow = (shares.ahead(ranks.select("id", "rank")).groupBy("id")
               .agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
     return (base.join(inflow, "id", "left")
             .select("id", "has_out",
@@ -284,11 +286,13 @@ def _dangling_mass(ranks: DataFrame) -> float:
 
 
 def pagerank(vertex_df: DataFrame, edge_df: DataFrame, damping: float = 0.85,
-             tol: float = 1e-7, max_iter: int = 300, check_every: int = 5) -> DataFrame:
+             tol: float = 1e-7, max_iter: int = 300, check_every: int = 5,
+             block: int = HUB_BLOCK) -> DataFrame:
     """``id, rank``: stationary PageRank with repeated edges as weights.
 
     Rank leaking from vertices without out-edges is spread evenly over all
-    vertices, so ranks sum to 1. Each iteration is one job: the new ranks are
+    vertices, so ranks sum to 1. Edges stay where they are from the first iteration
+    on; only ranks and their sums move. Each iteration is one job: the new ranks are
     cached while their dangling mass (one number, needed by the next
     iteration) is summed. Every ``check_every`` iterations the ranks are
     checkpointed, cutting the lineage, and the loop stops once no rank
@@ -301,8 +305,8 @@ def pagerank(vertex_df: DataFrame, edge_df: DataFrame, damping: float = 0.85,
         return spark.createDataFrame([], "id long, rank double")
     weights = edge_df.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
     out_w = weights.groupBy("src").agg(F.sum("w").alias("_W"))
-    share = (weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    shares = _Steps(weights.join(out_w, "src").select(
+        "src", "dst", (F.col("w") / F.col("_W")).alias("p")), block)
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     base = (vertex_df.select("id").join(has_out, "id", "left")
             .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
@@ -313,7 +317,7 @@ def pagerank(vertex_df: DataFrame, edge_df: DataFrame, damping: float = 0.85,
     while done < max_iter:
         previous, cached = ranks, []
         for _ in range(min(check_every, max_iter - done)):
-            ranks = _pagerank_step(ranks, base, share, damping, n, dangling)
+            ranks = _pagerank_step(ranks, base, shares, damping, n, dangling)
             ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(ranks)
             dangling = _dangling_mass(ranks)
@@ -328,7 +332,7 @@ def pagerank(vertex_df: DataFrame, edge_df: DataFrame, damping: float = 0.85,
             break
     else:
         raise ArithmeticError(f"ranks have not settled after {max_iter} iterations")
-    share.unpersist()
+    shares.release()
     return ranks.select("id", "rank")
 
 

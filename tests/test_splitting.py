@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from castlight.operators import graph, similarity
 from castlight.plans import learned
 
@@ -15,6 +18,35 @@ def test_cut_hubs_do_not_change_distances(spark):
         assert sorted(run(7).collect()) == sorted(run(1_000_000).collect())
 
 
+def test_cut_hubs_do_not_change_ranks(spark):
+    rng = random.Random(7)
+    edges = [(1, i) for i in range(2, 40)] + [(rng.randint(2, 50), rng.randint(1, 60)) for _ in range(150)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    ids = df.select("src").union(df.select("dst")).distinct().toDF("id")
+    cut, whole = (dict(graph.pagerank(ids, df, tol=1e-3, block=block).collect())
+                  for block in (7, 1_000_000))
+    assert cut == pytest.approx(whole, rel=1e-9)
+
+
+@pytest.mark.parametrize("block", [100, 1_000_000])
+def test_followed_edges_stay_where_they_are(spark, block):
+    links = spark.range(1000).select((F.col("id") % 7).alias("src"), F.col("id").alias("dst"),
+                                     F.lit(0.5).alias("p"))
+    steps = graph._Steps(links, block)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ahead = steps.ahead(spark.range(7))
+        assert ahead.where("p = 0.5").count() == 1000
+        plan = ahead._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    scan = next(i for i, line in enumerate(plan) if "InMemoryTableScan" in line)
+    sort = max(i for i, line in enumerate(plan[:scan]) if "Sort [" in line)
+    assert not any("Exchange" in line for line in plan[sort:scan]), "\n".join(plan)
+    steps.release()
+
+
 def test_heavy_users_are_joined_in_a_grid(spark):
     rng = random.Random(8)
     rows = [(rng.choice([1, 1, 1, 2, 3]), rng.randint(1, 9), float(rng.randint(1, 5))) for _ in range(200)]
