@@ -33,6 +33,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Type of ``row_hash``; 128 bits keep any two rows of a very large table apart.
+ROW_HASH = "struct<a: bigint, b: bigint>"
+
+
+def row_hash(*values: Column) -> Column:
+    """A name for a row with these values, the same whenever the row is read."""
+    parts = [part for value in values for part in (value.isNull(), value)]
+    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit("b"), *parts).alias("b"))
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes; null is the empty text."""
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]

@@ -66,7 +66,8 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash and the smallest id it is linked to by near copies."""
     groups = simhash.near_copy_groups(read_table(spark, tables_dir, "documents"))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+                         .alias("fingerprint"), "component_id")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is good, from its text and its site; ``kept`` if likely."""
     scored = quality.score(read_table(spark, tables_dir, "documents"),
                            read_table(spark, tables_dir, "labels"))
-    return scored.withColumn("kept", F.col("quality") >= 0.5)
+    return scored.drop("row").withColumn("kept", F.col("quality") >= 0.5)
 
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castlight.llm.corpus import stored, utf8
+from castlight.llm.corpus import ROW_HASH, row_hash, stored, utf8
 
 MAX_LABELLED = 50_000  # labelled documents the classifier is fitted on, at most
 PRIOR_WEIGHT = 0.25    # of the sites' log-odds against the text's; sites hold mixed documents
@@ -55,22 +55,28 @@ def statistics(text: bytes) -> list[float]:
     return shares + [share ** 0.5 for share in shares]
 
 
+def _row(id_col: str, text_col: str, site: Sequence[str]) -> Column:
+    """What tells a row from others of its id: all that its quality depends on."""
+    return row_hash(*map(F.col, (id_col, text_col, *site)))
+
+
 def text_statistics(docs: DataFrame, id_col: str, text_col: str,
                     site: Sequence[str]) -> DataFrame:
-    """``doc_id, host, path, x``: what the later steps need of each document."""
+    """``doc_id, row, host, path, x``: what the later steps need of each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = [statistics(text) for text in utf8(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("host"), batch.column("path"),
-                 pa.array(x, pa.list_(pa.float64()))], ["doc_id", "host", "path", "x"])
+                [*batch.select(["doc_id", "row", "host", "path"]).columns,
+                 pa.array(x, pa.list_(pa.float64()))], ["doc_id", "row", "host", "path", "x"])
 
     host, path = site
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                       _row(id_col, text_col, site).alias("row"),
                        F.col(host).cast("string").alias("host"),
                        F.col(path).cast("string").alias("path"))
     return rows.fillna("", ["host", "path"]).mapInArrow(
-        run, "doc_id long, host string, path string, x array<double>")
+        run, f"doc_id long, row {ROW_HASH}, host string, path string, x array<double>")
 
 
 def fit(x: np.ndarray, good: np.ndarray, ridge: float = 1e-5) -> np.ndarray:
@@ -124,11 +130,11 @@ def _pull(groups: DataFrame) -> float:
 def score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           site: Sequence[str] = ("source", "lang"), label_col: str = "quality",
           max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """``doc_id, text_score, host_prior, path_prior, quality`` of every row.
+    """``doc_id, row, text_score, host_prior, path_prior, quality`` of every row.
 
     ``quality`` is the posterior probability that the document is good. ``site`` names
     the columns of its host and of the path within it; nulls form a site of their
-    own, null text counts as empty. Without labels of both kinds the texts say
+    own, null text counts as empty. ``row`` tells rows of one id apart. Without labels of both kinds the texts say
     nothing and every document gets 0.5.
     """
     stats = stored(text_statistics(docs, id_col, text_col, site), "quality")
@@ -153,17 +159,15 @@ def score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     fused = _logit(F.col("p")) + PRIOR_WEIGHT * (_logit(F.col("path_prior"))
                                                  - _logit(F.lit(float(whole))))
     return scored.join(paths, ["host", "path"]).select(
-        "doc_id", F.col("p").alias("text_score"), "host_prior", "path_prior",
+        "doc_id", "row", F.col("p").alias("text_score"), "host_prior", "path_prior",
         (1 / (1 + F.exp(-fused))).alias("quality"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5, id_col: str = "doc_id",
+              text_col: str = "text", site: Sequence[str] = ("source", "lang"),
               **options) -> DataFrame:
-    """``docs`` without those whose quality is below ``least``.
-
-    Where one id stands on several rows, they go only if all of them are below it.
-    Rows without an id stay.
-    """
-    bad = (score(docs, labels, id_col, **options).groupBy(F.col("doc_id").alias("__bad"))
-           .agg(F.max("quality").alias("__best")).where(F.col("__best") < least).select("__bad"))
-    return docs.join(bad, F.col(id_col) == F.col("__bad"), "left_anti")
+    """``docs`` without the rows whose quality is below ``least``, whatever their ids."""
+    bad = (score(docs, labels, id_col, text_col, site, **options).where(F.col("quality") < least)
+           .select(F.col("row").alias("__row")).distinct())
+    return (docs.withColumn("__row", _row(id_col, text_col, site)).join(bad, "__row", "left_anti")
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -11,7 +11,8 @@ longer chains are held against their budgets before the full distance is.
 
 Equal fingerprints are one class from the start, and what leaves a key's run
 is a spanning forest of its links, so a large group of near copies makes links
-in proportion to its size, not to its square.
+in proportion to its size, not to its square. A run too long for one task is not
+compared there: its members go on to a next round under keys with more bits.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castlight.llm.corpus import stored, utf8
+from castlight.llm.corpus import ROW_HASH, row_hash, stored, utf8
 from castlight.operators.graph import connected_components
 
 SEGMENTS, WIDTH = 8, 8
 SEED = 42
+LONGEST_RUN = 1 << 14  # fingerprints of one key that a task compares with each other
 _BLOCK = 1 << 16  # shingles hashed at a time
 
 
@@ -52,15 +54,20 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` (signed 64 bits) of every row; null text counts as empty."""
+    """``doc_id, row, fingerprint`` (signed 64 bits) of every row; null text counts as empty.
+
+    ``row`` is a hash that tells rows with the same id apart (see ``row_hash``).
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text, shingle) for text in utf8(batch.column(1))]
+            found = [fingerprint(text, shingle) for text in utf8(batch.column(2))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+                [*batch.columns[:2], pa.array(found, pa.int64())], ["doc_id", "row", "fingerprint"])
 
-    ids = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return ids.mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                       row_hash(F.col(id_col), F.col(text_col)).alias("row"),
+                       F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, f"doc_id long, row {ROW_HASH}, fingerprint long")
 
 
 def _chain_mask(start: int, segments: list[int]) -> int:
@@ -104,76 +111,137 @@ def spanning_links(run: np.ndarray, start: int, limit: int) -> list[tuple[int, i
     return links
 
 
-def links(classes: DataFrame, limit: int = 3) -> DataFrame:
-    """``src, dst``: links that connect distinct fingerprints within ``limit`` bits."""
-    if not 0 <= limit < SEGMENTS:
-        raise ValueError(f"the bit distance must be from 0 to {SEGMENTS - 1}")
-    if limit == 0:
-        return classes.sparkSession.createDataFrame([], "src long, dst long")
-    keys = ring_keys(limit)
-    signed = [(start, mask - (1 << 64) if mask >> 63 else mask) for start, mask in keys]
+def finer_keys(keys: list[tuple[int, int]], limit: int) -> list[tuple[int, int]]:
+    """For each key ``limit + 1`` longer ones, each with a part of the bits it leaves free.
+
+    Two fingerprints of one key within ``limit`` bits agree in at least one of the parts.
+    """
+    finer = []
+    for start, mask in keys:
+        free = [bit for bit in range(64) if not mask >> bit & 1]
+        finer += [(start, mask | sum(1 << bit for bit in free[part::limit + 1]))
+                  for part in range(limit + 1)]
+    return finer
 
-    def found(kind: np.ndarray, key: np.ndarray, value: np.ndarray, starts: np.ndarray):
-        ends = np.append(starts[1:], len(key))
-        pairs = [pair for i in np.flatnonzero(ends - starts > 1)
-                 for pair in spanning_links(value[starts[i]:ends[i]], keys[kind[starts[i]]][0],
-                                            limit)]
-        table = np.array(pairs, np.uint64).reshape(-1, 2).view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(table[:, i].copy()) for i in (0, 1)],
-                                          ["src", "dst"])
+
+def _compare_runs(keyed: DataFrame, keys: list[tuple[int, int]], limit: int,
+                  longest: int) -> DataFrame:
+    """``kind, src, dst``: links within the runs of equal ``kind, key``, where ``kind`` is null.
+
+    Runs over ``longest`` come back as members under finer keys: their new kind, the
+    fingerprint and its key. No more than such a run is held at a time.
+    """
+    def split(kind: int, run: np.ndarray) -> np.ndarray:
+        numbers = range(kind * (limit + 1), (kind + 1) * (limit + 1))
+        return np.concatenate([np.column_stack(
+            [np.full(len(run), number, np.uint64), run, run & np.uint64(mask)])
+            for number, (_, mask) in zip(numbers, finer_keys([keys[kind]], limit))])
+
+    def found(kind: np.ndarray, key: np.ndarray, value: np.ndarray, begun: tuple | None):
+        ends = np.append(np.flatnonzero((np.diff(key) != 0) | (np.diff(kind) != 0)) + 1, len(key))
+        starts = np.append(0, ends[:-1])
+        pairs, members = [], [np.empty((0, 3), np.uint64)]
+        for lo, hi in zip(starts, ends):
+            start, mask = keys[kind[lo]]
+            too_long = hi - lo > longest or (kind[lo], key[lo]) == begun
+            if too_long and 64 - mask.bit_count() > limit:
+                members.append(split(int(kind[lo]), value[lo:hi]))
+            elif hi - lo > 1:
+                pairs += spanning_links(value[lo:hi], start, limit)
+        near = np.array(pairs, np.uint64).reshape(-1, 2).view(np.int64)
+        rest = np.concatenate(members).view(np.int64)
+        kinds = pa.concat_arrays([pa.nulls(len(near), pa.int32()), pa.array(rest[:, 0], pa.int32())])
+        return pa.RecordBatch.from_arrays(
+            [kinds, *(pa.array(np.append(near[:, i], rest[:, i + 1])) for i in (0, 1))],
+            ["kind", "src", "dst"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind, key, value = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.uint64)
+        begun = None  # a run whose first members have gone on already
         for batch in batches:
             kind = np.append(kind, batch.column(0).to_numpy())
             key = np.append(key, batch.column(1).to_numpy())
             value = np.append(value, batch.column(2).to_numpy().view(np.uint64))
-            if len(key):  # the last run may go on in the next batch, so it waits
-                changed = (np.diff(key) != 0) | (np.diff(kind) != 0)
-                starts = np.append(0, np.flatnonzero(changed) + 1)
-                cut = starts[-1]
-                yield found(kind[:cut], key[:cut], value[:cut], starts[:-1])
+            if not len(key):
+                continue
+            # The last run may go on in the next batch, so it waits unless it is too long.
+            last = (kind[-1], key[-1])
+            cut = len(key) - int(((kind == last[0]) & (key == last[1])).sum())
+            splits = 64 - keys[last[0]][1].bit_count() > limit
+            if splits and (len(key) - cut > longest or last == begun):
+                cut = len(key)
+            if cut:
+                yield found(kind[:cut], key[:cut], value[:cut], begun)
+                begun = last if cut == len(key) else None
                 kind, key, value = kind[cut:], key[cut:], value[cut:]
         if len(key):
-            yield found(kind, key, value, np.zeros(1, np.int64))
+            yield found(kind, key, value, begun)
 
-    keyed = classes.select("fingerprint", F.posexplode(F.array(
-        *[F.col("fingerprint").bitwiseAND(F.lit(mask)) for _, mask in signed]))
-        .alias("kind", "key"))
     return (keyed.select("kind", "key", "fingerprint").repartition("kind", "key")
-            .sortWithinPartitions("kind", "key").mapInArrow(run, "src long, dst long").distinct())
+            .sortWithinPartitions("kind", "key").mapInArrow(run, "kind int, src long, dst long"))
+
+
+def links(classes: DataFrame, limit: int = 3, longest: int = LONGEST_RUN) -> DataFrame:
+    """``src, dst``: links that connect distinct fingerprints within ``limit`` bits."""
+    if not 0 <= limit < SEGMENTS:
+        raise ValueError(f"the bit distance must be from 0 to {SEGMENTS - 1}")
+    near = classes.sparkSession.createDataFrame([], "src long, dst long")
+    if limit == 0:
+        return near
+    keys = ring_keys(limit)
+    signed = [mask - (1 << 64) if mask >> 63 else mask for _, mask in keys]
+    keyed = classes.select("fingerprint", F.posexplode(F.array(
+        *[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in signed])).alias("kind", "key"))
+    while True:
+        found = stored(_compare_runs(keyed, keys, limit, longest), "simhash")
+        near = near.union(found.where("kind is null").select("src", "dst"))
+        rest = found.where("kind is not null")
+        if rest.isEmpty():
+            return near.distinct()
+        keyed = rest.select("kind", F.col("dst").alias("key"), F.col("src").alias("fingerprint"))
+        keys = finer_keys(keys, limit)
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle: int = 3, limit: int = 3) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` of every row.
+    """``doc_id, fingerprint, component_id, row, kept_row`` of every row.
 
     Rows are in one component when a chain of fingerprints, each within
     ``limit`` bits of the next, joins them; it is named by its smallest id.
     Texts without words have fingerprint zero and link like any other.
+    ``kept_row`` is the ``row`` of the one that stands for the component: that of the
+    smallest id, or one without an id where none has any.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle), "simhash")
-    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    classes = stored(prints.groupBy("fingerprint").agg(first.alias("first")), "simhash")
     found = stored(links(classes, limit), "simhash")
     ends = found.select(F.col("src").alias("id")).union(found.select("dst")).distinct()
     labels = connected_components(ends, found).withColumnRenamed("id", "fingerprint")
     joined = classes.join(labels, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
-    least = (joined.where(F.col("component").isNotNull())
-             .groupBy("component").agg(F.min("first").alias("component_id")))
-    of_print = joined.join(least, "component").select("fingerprint", "component_id")
-    return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    least = joined.groupBy("component").agg(F.min("first").alias("kept"))
+    of_print = joined.join(least, "component").select("fingerprint", "kept")
+    return prints.join(of_print, "fingerprint").select(
+        "doc_id", "fingerprint", F.col("kept.doc_id").alias("component_id"), "row",
+        F.col("kept.row").alias("kept_row"))
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle: int = 3, limit: int = 3) -> DataFrame:
-    """``docs`` with one row, that of the smallest id, of each group of near copies.
+    """``docs`` with one row of each group of near copies: that of the smallest id.
 
-    Rows without an id are kept: nothing names them as a copy. Where one id stands on
-    several texts, its rows go only if each of them is a copy of a smaller id's.
+    Rows are told apart by id and text, so an id that is missing or stands on several
+    texts saves no copy. Of rows that repeat both, one stays.
     """
-    groups = near_copy_groups(docs, id_col, text_col, shingle, limit)
-    dropped = (groups.groupBy(F.col("doc_id").alias("__dropped"))
-               .agg(F.min("component_id").alias("least"), F.max("component_id").alias("most"))
-               .where("least < __dropped and most < __dropped").select("__dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("__dropped"), "left_anti")
+    groups = stored(near_copy_groups(docs, id_col, text_col, shingle, limit)
+                    .select("row", "kept_row"), "simhash")
+    rows = docs.withColumn("__row", row_hash(F.col(id_col), F.col(text_col)))
+    left = rows.join(groups.where("row != kept_row").select(F.col("row").alias("__row")).distinct(),
+                     "__row", "left_anti")
+    again = (groups.where("row = kept_row").groupBy(F.col("row").alias("__row"))
+             .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__row"))
+    if not again.isEmpty():
+        left = left.join(again, "__row", "left_anti").unionByName(
+            left.join(again, "__row", "left_semi").dropDuplicates(["__row"]))
+    return left.select(*[F.col(f"`{c}`") for c in docs.columns])

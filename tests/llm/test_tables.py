@@ -41,7 +41,8 @@ def test_exact_copies(docs, none, counters):
     assert exact_dedup.copy_groups(none).count() == exact_dedup.drop_copies(none).count() == 0
 
 
-def test_near_fingerprints_are_linked(spark):
+@pytest.mark.parametrize("longest", [simhash.LONGEST_RUN, 2])
+def test_near_fingerprints_are_linked(spark, longest):
     rng = np.random.default_rng(4)
     prints = [int(x) for x in rng.integers(0, 1 << 63, 60)]
     for _ in range(240):  # chains and dense groups around the first ones
@@ -62,7 +63,11 @@ def test_near_fingerprints_are_linked(spark):
             parent[root(a)] = root(b)
         return {p: root(p) for p in prints}
 
-    found = count([tuple(r) for r in simhash.links(classes).collect()])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)  # runs go over batches
+    try:
+        found = count([tuple(r) for r in simhash.links(classes, longest=longest).collect()])
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     plain = count([(a, b) for a in prints for b in prints if (a ^ b).bit_count() <= 3])
     assert len(set(zip(found.values(), plain.values()))) == len(set(plain.values()))
     assert len(set(found.values())) == len(set(plain.values()))
@@ -71,8 +76,18 @@ def test_near_fingerprints_are_linked(spark):
 def test_near_copies_of_odd_rows(docs, none):
     left = simhash.drop_near_copies(docs)
     assert left.columns == docs.columns
-    assert Counter(r["doc_id"] for r in left.collect()) == {None: 1, 1: 1, 3: 1, 6: 1, 7: 1}
-    assert simhash.near_copy_groups(none).count() == 0
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, 3, 6, 7]
+    assert simhash.near_copy_groups(none).count() == simhash.drop_near_copies(none).count() == 0
+
+
+def test_near_copies_without_an_id_of_their_own(spark):
+    # Missing and shared ids, and a row that is there twice, among copies and other texts.
+    passage = " ".join(f"w{i * i % 97}" for i in range(200))
+    rows = spark.createDataFrame([(None, passage, "a"), (None, passage + " ", "b"), (None, "alone", "c"),
+                                  (5, "first text", "d"), (5, "another one", "e"), (5, "First text", "f"),
+                                  (8, "twice here", "g"), (8, "twice here", "g")], SCHEMA)
+    left = sorted(r["digest"] for r in simhash.drop_near_copies(rows).collect())
+    assert len(left) == 5 and left[1] == "c" and set(left) > {"c", "e", "g"}
 
 
 def test_bigram_probabilities(spark, none):
@@ -99,6 +114,19 @@ def test_quality_of_odd_rows(spark, docs, none):
     assert quality.score(none, labels, site=("digest", "digest")).count() == 0
 
 
+def test_junk_goes_by_row_not_by_id(spark):
+    # Invented prose and symbol noise; the last rows have no id or share one.
+    prose = [f"the {w} walked home and read a long book about {w}s by the fire" for w in "cat dog man fox".split()]
+    noise = [f"$$$ {i} ### BUY {i} !!! @@@ {i} %%% BUY" for i in range(4)]
+    rows = [(i, t, "s") for i, t in enumerate(prose[:3] + noise[:3])]
+    labels = spark.createDataFrame([(i, int(i < 3)) for i in range(6)], "doc_id long, quality int")
+    docs = spark.createDataFrame(rows + [(None, noise[3], "s"), (None, prose[3], "s"),
+                                         (9, noise[3], "s"), (9, prose[3], "s")], SCHEMA)
+    left = quality.keep_good(docs, labels, site=("digest", "digest"))
+    assert left.columns == docs.columns
+    assert sorted(r["text"] for r in left.collect()) == sorted(prose + prose[3:])
+
+
 def test_language_from_text_and_evidence(spark):
     known = spark.createDataFrame([("the cat and the dog", "en"), ("der hund und die katze", "de"),
                                    (None, "en"), ("unlabelled", None)], "text string, lang string")
