@@ -17,6 +17,7 @@ compared there: its members go on to a next round under keys with more bits.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,7 @@ from castlight.operators.graph import connected_components
 SEGMENTS, WIDTH = 8, 8
 SEED = 42
 LONGEST_RUN = 1 << 14  # fingerprints of one key that a task compares with each other
+ROUNDS = 3  # in the last one runs are compared at any length; few bits are left free by then
 _BLOCK = 1 << 16  # shingles hashed at a time
 
 
@@ -125,7 +127,7 @@ def finer_keys(keys: list[tuple[int, int]], limit: int) -> list[tuple[int, int]]
 
 
 def _compare_runs(keyed: DataFrame, keys: list[tuple[int, int]], limit: int,
-                  longest: int) -> DataFrame:
+                  longest: float) -> DataFrame:
     """``kind, src, dst``: links within the runs of equal ``kind, key``, where ``kind`` is null.
 
     Runs over ``longest`` come back as members under finer keys: their new kind, the
@@ -142,12 +144,10 @@ def _compare_runs(keyed: DataFrame, keys: list[tuple[int, int]], limit: int,
         starts = np.append(0, ends[:-1])
         pairs, members = [], [np.empty((0, 3), np.uint64)]
         for lo, hi in zip(starts, ends):
-            start, mask = keys[kind[lo]]
-            too_long = hi - lo > longest or (kind[lo], key[lo]) == begun
-            if too_long and 64 - mask.bit_count() > limit:
+            if hi - lo > longest or (kind[lo], key[lo]) == begun:
                 members.append(split(int(kind[lo]), value[lo:hi]))
             elif hi - lo > 1:
-                pairs += spanning_links(value[lo:hi], start, limit)
+                pairs += spanning_links(value[lo:hi], keys[kind[lo]][0], limit)
         near = np.array(pairs, np.uint64).reshape(-1, 2).view(np.int64)
         rest = np.concatenate(members).view(np.int64)
         kinds = pa.concat_arrays([pa.nulls(len(near), pa.int32()), pa.array(rest[:, 0], pa.int32())])
@@ -167,8 +167,7 @@ def _compare_runs(keyed: DataFrame, keys: list[tuple[int, int]], limit: int,
             # The last run may go on in the next batch, so it waits unless it is too long.
             last = (kind[-1], key[-1])
             cut = len(key) - int(((kind == last[0]) & (key == last[1])).sum())
-            splits = 64 - keys[last[0]][1].bit_count() > limit
-            if splits and (len(key) - cut > longest or last == begun):
+            if len(key) - cut > longest or last == begun:
                 cut = len(key)
             if cut:
                 yield found(kind[:cut], key[:cut], value[:cut], begun)
@@ -192,14 +191,16 @@ def links(classes: DataFrame, limit: int = 3, longest: int = LONGEST_RUN) -> Dat
     signed = [mask - (1 << 64) if mask >> 63 else mask for _, mask in keys]
     keyed = classes.select("fingerprint", F.posexplode(F.array(
         *[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in signed])).alias("kind", "key"))
-    while True:
-        found = stored(_compare_runs(keyed, keys, limit, longest), "simhash")
+    for turn in range(1, ROUNDS + 1):
+        found = stored(_compare_runs(keyed, keys, limit, longest if turn < ROUNDS else math.inf),
+                       "simhash")
         near = near.union(found.where("kind is null").select("src", "dst"))
         rest = found.where("kind is not null")
         if rest.isEmpty():
-            return near.distinct()
+            break
         keyed = rest.select("kind", F.col("dst").alias("key"), F.col("src").alias("fingerprint"))
         keys = finer_keys(keys, limit)
+    return near.distinct()
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
