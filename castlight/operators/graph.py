@@ -180,42 +180,49 @@ def shortest_path(edge_df: DataFrame, source: int, target: int,
 
 def multi_source_separation(edge_df: DataFrame, sources: Iterable[int], target: int,
                             max_depth: int = 10, block: int = HUB_BLOCK) -> DataFrame:
-    """``source_id, degrees, arrivals`` for several sources in one traversal.
+    """``source_id, degrees, arrivals`` for several sources, searched from both ends.
 
     ``degrees`` is the least n <= ``max_depth`` such that a walk of n edges
     leads from the source to ``target`` (so a source equal to the target
     gives its shortest cycle); ``arrivals`` counts the edges u -> target,
-    repeats included, whose u lies at ``degrees - 1``. A source stops
-    expanding as soon as it reaches the target. Per level the driver receives
-    at most one row per source (its hits), which steers the loop.
+    repeats included, whose u lies at ``degrees - 1``.
+
+    One search back from the target, shared by all sources, finds how far each vertex is
+    from it and keeps the edges that lead one step nearer. It ends once it has met every
+    source. The sources then move ahead along those edges only, so they never visit what
+    is not on a shortest walk.
     """
     spark = edge_df.sparkSession
     ensure_checkpoint_dir(spark)
-    # Edges into the target, counted with repeats, by their source vertex.
-    into_target = (edge_df.where(F.col("dst") == F.lit(int(target)))
-                   .groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_in")))
-    into_target = into_target.checkpoint(eager=True)
-    steps = _Steps(edge_df.select("src", "dst").distinct(), block)
-    src_list = sorted({int(s) for s in sources})
-    seeds = spark.createDataFrame([(s, s) for s in src_list], "source_id long, id long")
-    visited = seeds
-    frontier = seeds
-    found: dict[int, tuple[int, int]] = {}
+    starts = spark.createDataFrame([(s,) for s in sorted({int(s) for s in sources})], "source_id long")
+    back = _Steps(edge_df.select(F.col("dst").alias("src"), F.col("src").alias("dst")).distinct(), block)
+    frontier = spark.createDataFrame([(int(target),)], "id long")
+    met = spark.createDataFrame([], "id long, degrees int")
+    nearer = []  # at n - 1: edges from vertices n steps away to those one step nearer
     for depth in range(1, max_depth + 1):
-        hits = (frontier.join(into_target, "id").groupBy("source_id")
-                .agg(F.sum("_in").alias("arrivals")).collect())
-        for row in hits:
-            found[int(row["source_id"])] = (depth, int(row["arrivals"]))
-        live = frontier.where(~F.col("source_id").isin(list(found))) if found else frontier
-        reached = (steps.ahead(live).distinct()
-                   .join(visited, ["source_id", "id"], "left_anti").checkpoint(eager=True))
-        if reached.isEmpty():
+        ahead = (back.ahead(frontier.select("id", F.col("id").alias("to")))
+                 .join(met, "id", "left_anti").select("id", "to").checkpoint(eager=True))
+        if ahead.isEmpty():
             break
-        visited = visited.unionByName(reached)
-        frontier = reached
-    steps.release()
-    rows =[(s, *found.get(s, (None, 0))) for s in src_list]
-    return spark.createDataFrame(rows, "source_id long, degrees int, arrivals long")
+        nearer.append(ahead)
+        frontier = ahead.select("id").distinct()
+        met = met.union(frontier.withColumn("degrees", F.lit(depth)))
+        if starts.join(met, starts["source_id"] == met["id"], "left_anti").isEmpty():
+            break
+    back.release()
+    found = starts.join(met.withColumnRenamed("id", "source_id"), "source_id", "left").checkpoint(eager=True)
+    walkers = spark.createDataFrame([], "source_id long, id long")
+    for depth in range(len(nearer), 0, -1):
+        walkers = walkers.union(found.where(F.col("degrees") == depth)
+                                .select("source_id", F.col("source_id").alias("id")))
+        if depth > 1:
+            walkers = (walkers.join(nearer[depth - 1], "id")
+                       .select("source_id", F.col("to").alias("id")).distinct())
+    into_target = (edge_df.where(F.col("dst") == F.lit(int(target)))
+                   .groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_in")))
+    arrivals = walkers.join(into_target, "id").groupBy("source_id").agg(F.sum("_in").alias("arrivals"))
+    return found.join(arrivals, "source_id", "left").select(
+        "source_id", "degrees", F.coalesce("arrivals", F.lit(0)).cast("long").alias("arrivals"))
 
 
 def separation(edge_df: DataFrame, source: int, target: int, max_depth: int = 10) -> DataFrame:
