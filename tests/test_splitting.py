@@ -63,3 +63,20 @@ def test_factors_of_ids_beyond_32_bits(spark, scratch):
     model.save(f"{scratch}/model")
     scored = model.als.transform(model.known(ratings)).select("user_id", "movie_id", "rating")
     assert sorted(map(tuple, scored.collect())) == sorted(rows)
+
+
+def test_dealt_pairs_are_those_of_the_users_and_are_summed_in_place(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "RATERS_PER_PART", 30)  # films 1 to 9 are all split
+    rng = random.Random(9)
+    rows = [(rng.choice([1, 1, 1, 2, 3, None]), rng.randint(1, 9), rng.choice([None, 1.0, 2.5, 4.0]), i)
+            for i in range(300)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, at int")
+    columns = ["item_a", "item_b", "rating_a", "rating_b", "at_a", "at_b"]
+    want = similarity.co_rating_pairs(ratings, carry=["at"]).select(columns)
+    for sizes in ({}, {"list_size": 10, "pairs_per_task": 500}):
+        dealt = similarity.dealt_pairs(ratings, carry=["at"], **sizes)
+        assert sorted(dealt.select(columns).collect()) == sorted(want.collect())
+        plan = similarity.item_cosine(dealt)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan.split("Generate explode")[0]
+    keys = similarity.item_cosine(dealt).groupBy("item_a", "item_b").count()
+    assert keys.where("count > 1").isEmpty()
