@@ -150,3 +150,8 @@ def test_range_predicates_cover_each_key_once(spark, lo, hi, n):
     for pred in range_predicates("zone_id", lo, hi, n):
         total += keys.where(pred).count()
     assert total == keys.count()
+
+
+def test_documents_stay_small_as_zones_grow(spark):
+    assert Z.documents_for(spark.range(3)) == 1
+    assert Z.documents_for(spark.range(40_000)) == 8
