@@ -11,9 +11,11 @@ Document frequencies and the mean length come from all remainders, so scores do
 not depend on the shard. They are one number for each id of the vocabulary.
 
 The number of shards grows with the tokens, so texts are dealt by content: each one
-joins the most similar of some sampled leaders, by short random projections of their
-weighted terms. Leaders are looked up in two steps, first by block, then within it; their
-number is fixed, so neither the tasks' memory nor the work for a text grows with the corpus.
+joins the group with the most similar centre, by short random projections of their
+weighted terms. Groups form around some texts first, then around the mean of all texts that
+joined them, and their sizes are counted over all texts. Centres are looked up in two steps,
+first by block, then within it; their number is fixed, so neither the tasks' memory nor the
+work for a text grows with the corpus.
 Groups keep together and lie beside similar ones; only one of more than half a shard may be
 split. So related texts meet, and neither a hot source nor copies overfill a shard.
 """
@@ -35,9 +37,8 @@ from castlight.llm.corpus import stored
 K1, B = 1.2, 0.75
 SHARD_TOKENS = 1_000_000
 SKETCH = 64                # numbers in the projection of a text
-LEADERS = 4096             # texts that lead groups, and
-BLOCK = 64                 # how many of them are compared together
-SAMPLED = 65_536           # texts that tell the sizes of groups
+GROUPS = 4096              # of similar texts, about, and
+BLOCK = 64                 # how many of their centres are compared together
 _COMMON = 1 / 16           # of a shard's texts hold a term whose weights are kept as a full row
 _LONG = 50_000             # characters of white space, or of a word, for the compiled encoder
 _ENDLESS = re.compile(rf"(?<!\s)\s{{{_LONG}}}|(?<!\S)\S{{{_LONG}}}")
@@ -140,62 +141,84 @@ def _side_by_side(points: np.ndarray) -> np.ndarray:
                            for half in np.array_split(order, 2)])
 
 
+class _Centres:
+    """Centres of groups of texts, similar ones side by side."""
+
+    def __init__(self, points: np.ndarray):
+        points = points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
+        self._points = points[_side_by_side(points)].astype(np.float32)
+        self._blocks = range(0, len(points), BLOCK)
+        self._middles = np.array([self._points[at:at + BLOCK].mean(0) for at in self._blocks])
+
+    def __len__(self) -> int:
+        return len(self._points)
+
+    def nearest(self, sketches: np.ndarray) -> np.ndarray:
+        """Number of the group that each text joins."""
+        found = np.zeros(len(sketches), np.int64)
+        near = (sketches @ self._middles.T).argmax(1)
+        for block in np.unique(near):
+            own, first = np.flatnonzero(near == block), self._blocks[block]
+            found[own] = first + (sketches[own] @ self._points[first:first + BLOCK].T).argmax(1)
+        return found
+
+
+def _vectors(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, SKETCH)
+
+
+def _means(sketched: DataFrame, centres: _Centres) -> np.ndarray:
+    """Sum of the sketches of all texts of each group that has any; its mean points the same way."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, seen = np.zeros((len(centres), SKETCH)), np.zeros(len(centres), bool)
+        for batch in batches:
+            vectors = _vectors(batch.column(0))
+            group = centres.nearest(vectors)
+            np.add.at(total, group, vectors)
+            seen[group] = True
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.flatnonzero(seen)), pa.array(list(total[seen]), pa.list_(pa.float64()))],
+            ["group", "total"])
+
+    sums = (sketched.select("sketch").mapInArrow(add, "group long, total array<double>")
+            .groupBy("group").agg(*[F.sum(F.col("total")[i]) for i in range(SKETCH)]))
+    return np.array(sorted(map(tuple, sums.collect())))[:, 1:]
+
+
 def deal(rest: DataFrame, n: int, idf: np.ndarray, shards: int) -> DataFrame:
     """The ``n`` rows of ``rest`` with a ``shard`` each, similar texts in the same one."""
     if shards == 1:
         return rest.withColumn("shard", F.lit(0))
-    chance = F.pmod(F.xxhash64("row"), F.lit(n))
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _sketches(batch.column(1).to_pylist(), idf)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([v.tobytes() for v in found], pa.binary())],
-                ["row", "sketch"])
-
-    led = rest.where(chance < LEADERS).select("row", "ids")
-    found = sorted(led.mapInArrow(sketch, "row long, sketch binary").collect())
-    leaders = np.array([np.frombuffer(v, np.float32) for _, v in found]).reshape(-1, SKETCH)
-    leaders = leaders[_side_by_side(leaders)]
-    blocks = range(0, len(leaders), BLOCK)
-    centres = np.array([leaders[at:at + BLOCK].mean(0) for at in blocks])
-
-    def groups(texts: list[bytes]) -> np.ndarray:
-        found = np.zeros(len(texts), np.int64)
-        for at in range(0, len(texts), 1024):
-            some = _sketches(texts[at:at + 1024], idf)
-            nearest = (some @ centres.T).argmax(1)
-            for block in np.unique(nearest):
-                own, first = np.flatnonzero(nearest == block), blocks[block]
-                found[at + own] = first + (some[own] @ leaders[first:first + BLOCK].T).argmax(1)
-        return found
+    @F.arrow_udf("binary")
+    def sketch(ids: pa.Array) -> pa.Array:
+        return pa.array([v.tobytes() for v in _sketches(ids.to_pylist(), idf)], pa.binary())
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(groups(batch.column(1).to_pylist())), batch.column(0)],
-                ["group", "length"])
+    sketched = stored(rest.withColumn("sketch", sketch("ids")), "packing")
+    first = sketched.where(F.pmod(F.xxhash64("row"), F.lit(n)) < GROUPS).select("row", "sketch")
+    found = sorted(first.collect()) or [sketched.select("row", "sketch").first()]
+    centres = _Centres(_means(sketched, _Centres(_vectors(pa.array([v for _, v in found])))))
+
+    @F.arrow_udf("long")
+    def group_of(sketches: pa.Array) -> pa.Array:
+        return pa.array(centres.nearest(_vectors(sketches)))
 
-    sampled = rest.where(chance < SAMPLED).select("length", "ids")
-    sizes = np.zeros(len(leaders))
-    for group, size in (sampled.mapInArrow(measure, "group long, length long")
+    sizes = np.zeros(len(centres))
+    for group, size in (sketched.select(group_of("sketch").alias("group"), "length")
                         .groupBy("group").agg(F.sum("length")).collect()):
         sizes[group] = size
     sizes *= shards / sizes.sum()  # in shards
     starts = np.cumsum(sizes) - sizes
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            group = groups(batch.column("ids").to_pylist())
-            # Multiples of the golden ratio spread a large group's rows evenly.
-            row = batch.column("row").to_numpy().astype(np.uint64)
-            spread = (row * np.uint64(0x9E3779B97F4A7C15)) / 2.0 ** 64
-            within = np.where(sizes[group] > 0.5, spread, 0.5)
-            shard = np.minimum(starts[group] + within * sizes[group], shards - 1).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard)],
-                                             [*batch.schema.names, "shard"])
-
-    return rest.mapInArrow(place, f"{_PIECE}, row long, shard int")
+    @F.arrow_udf("int")
+    def place(sketches: pa.Array, rows: pa.Array) -> pa.Array:
+        group = centres.nearest(_vectors(sketches))
+        # Multiples of the golden ratio spread a large group's rows evenly.
+        spread = (rows.to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) / 2.0 ** 64
+        within = np.where(sizes[group] > 0.5, spread, 0.5)
+        return pa.array(np.minimum(starts[group] + within * sizes[group], shards - 1).astype(np.int32))
+
+    return sketched.withColumn("shard", place("sketch", "row")).drop("sketch")
 
 
 class _Index:

@@ -1,6 +1,6 @@
 """Quality of documents by hierarchical empirical Bayes.
 
-A logistic classifier over simple text statistics, fitted on labelled documents,
+A logistic classifier over simple text statistics, fitted on all labelled documents,
 gives each document's own evidence. Where a document comes from is evidence too: the
 share of good documents on its host, and within the host on its path. Both shares
 are posterior means under beta priors: the path's is centred on its host, the
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from castlight.llm.corpus import ROW_HASH, row_hash, stored, utf8
 
-MAX_LABELLED = 50_000  # labelled documents the classifier is fitted on, at most
 PRIOR_WEIGHT = 0.25    # of the sites' log-odds against the text's; sites hold mixed documents
 _UPPER = bytes(range(65, 91))
 _LETTERS = _UPPER + bytes(range(97, 123)) + bytes(range(128, 256))
@@ -79,32 +78,54 @@ def text_statistics(docs: DataFrame, id_col: str, text_col: str,
         run, f"doc_id long, row {ROW_HASH}, host string, path string, x array<double>")
 
 
-def fit(x: np.ndarray, good: np.ndarray, ridge: float = 1e-5) -> np.ndarray:
-    """Weights of a ridge logistic regression, the intercept last, by Newton's method."""
+def _step(x: np.ndarray, good: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What some documents add to a step of Newton's method: gradient, curvature, number."""
     x = np.column_stack([x, np.ones(len(x))])
-    weights = np.zeros(x.shape[1])
+    p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+    return np.concatenate([x.T @ (good - p), ((x * (p * (1 - p))[:, None]).T @ x).ravel(), [len(x)]])
+
+
+def _newton(size: int, step: Callable[[np.ndarray], np.ndarray], ridge: float = 1e-5) -> np.ndarray:
+    """Weights of a ridge logistic regression; ``step`` sums ``_step`` over all documents."""
+    weights = np.zeros(size + 1)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        pull = ridge * len(x) * np.append(weights[:-1], 0)
-        slope = (x * (p * (1 - p))[:, None]).T @ x + ridge * max(len(x), 1) * np.eye(x.shape[1])
-        step = np.linalg.solve(slope, x.T @ (good - p) - pull)
-        weights += step
-        if np.abs(step).max() < 1e-6:
+        gradient, slope, (n,) = np.split(step(weights), [size + 1, (size + 1) * (size + 2)])
+        slope = slope.reshape(size + 1, -1) + ridge * max(n, 1) * np.eye(size + 1)
+        change = np.linalg.solve(slope, gradient - ridge * n * np.append(weights[:-1], 0))
+        weights += change
+        if np.abs(change).max() < 1e-6:
             break
     return weights
 
 
-def _classifier(stats: DataFrame, labels: DataFrame, label_col: str,
-                max_labelled: int) -> tuple[np.ndarray, float]:
-    """Weights and the share of good documents among those fitted on."""
+def fit(x: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression, the intercept last."""
+    return _newton(x.shape[1], lambda weights: _step(x, good, weights))
+
+
+def _classifier(stats: DataFrame, labels: DataFrame, label_col: str) -> tuple[np.ndarray, float]:
+    """Weights fitted on all labelled documents, and the share of good ones among them.
+
+    The documents stay in their tasks; only the sums of each step leave them.
+    """
     named = labels.where(F.col(label_col).isin(0, 1)).groupBy("doc_id").agg(
-        F.min(label_col).alias("good"))
-    sample = (stats.join(named, "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_labelled)
-              .select("x", "good").collect())
-    if len({row.good for row in sample}) < 2:
+        F.min(label_col).cast("double").alias("good"))
+    known = stored(stats.join(named, "doc_id").select("x", "good"), "quality")
+    least, most, share = known.agg(F.min("good"), F.max("good"), F.avg("good")).first()
+    if least == most:
         return np.zeros(_SIZE + 1), 0.5
-    good = np.array([row.good for row in sample], float)
-    return fit(np.array([row.x for row in sample]), good), float(good.mean())
+
+    def step(weights: np.ndarray) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(_step(batch.column("x").flatten().to_numpy().reshape(-1, _SIZE),
+                              batch.column("good").to_numpy(), weights)
+                        for batch in batches if batch.num_rows)
+            if np.ndim(total):
+                yield pa.RecordBatch.from_arrays([pa.array([total])], ["total"])
+
+        return np.sum([row.total for row in known.mapInArrow(add, "total array<double>").collect()], axis=0)
+
+    return _newton(_SIZE, step), share
 
 
 def _logit(p: Column) -> Column:
@@ -128,8 +149,7 @@ def _pull(groups: DataFrame) -> float:
 
 
 def score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          site: Sequence[str] = ("source", "lang"), label_col: str = "quality",
-          max_labelled: int = MAX_LABELLED) -> DataFrame:
+          site: Sequence[str] = ("source", "lang"), label_col: str = "quality") -> DataFrame:
     """``doc_id, row, text_score, host_prior, path_prior, quality`` of every row.
 
     ``quality`` is the posterior probability that the document is good. ``site`` names
@@ -138,7 +158,7 @@ def score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     nothing and every document gets 0.5.
     """
     stats = stored(text_statistics(docs, id_col, text_col, site), "quality")
-    weights, share = _classifier(stats, labels, label_col, max_labelled)
+    weights, share = _classifier(stats, labels, label_col)
     margin = sum((F.col("x")[i] * F.lit(float(w)) for i, w in enumerate(weights[:-1])),
                  F.lit(float(weights[-1])))
     scored = stats.withColumn("p", 1 / (1 + F.exp(-margin))).drop("x")

@@ -127,6 +127,17 @@ def test_junk_goes_by_row_not_by_id(spark):
     assert sorted(r["text"] for r in left.collect()) == sorted(prose + prose[3:])
 
 
+def test_classifier_heeds_every_labelled_document(spark):
+    hashes = F.array(*[F.pmod(F.xxhash64("id", F.lit(i)), F.lit(1000)) / 1000 for i in range(16)])
+    stats = spark.range(60_000).select(F.col("id").alias("doc_id"), hashes.alias("x"))
+    labels = stats.select("doc_id", (F.col("x")[0] + F.col("x")[1] > 0.9 + F.col("x")[2] / 5)
+                          .cast("int").alias("quality")).where("doc_id % 10 > 0")
+    rows = stats.join(labels, "doc_id").toPandas()
+    weights, share = quality._classifier(stats, labels, "quality")
+    assert share == pytest.approx(rows["quality"].mean(), abs=1e-12)
+    assert weights == pytest.approx(quality.fit(np.stack(rows["x"]), rows["quality"].to_numpy()), rel=1e-4)
+
+
 def test_language_from_text_and_evidence(spark):
     known = spark.createDataFrame([("the cat and the dog", "en"), ("der hund und die katze", "de"),
                                    (None, "en"), ("unlabelled", None)], "text string, lang string")
@@ -241,6 +252,15 @@ def test_related_texts_share_windows_in_many_shards(spark):
     assert np.mean(alike) > 0.7
 
 
+def test_group_centres_are_means_of_all_texts(spark):
+    points = np.random.default_rng(3).standard_normal((5000, packing.SKETCH)).astype(np.float32)
+    centres = packing._Centres(points[:70])
+    sketched = spark.createDataFrame([(bytearray(p.tobytes()),) for p in points], "sketch binary").repartition(7)
+    group = centres.nearest(points)
+    expected = np.array([points[group == g].sum(0) for g in np.unique(group)])
+    assert np.allclose(packing._means(sketched, centres), expected, atol=1e-3)
+
+
 def test_pipeline_stages_keep_their_columns(spark, tmp_path):
     docs = [(i, f"text {i} " + " ".join(f"w{i * j % 89}" for j in range(50)), "en", "s", 9)
             for i in range(1, 20)]
