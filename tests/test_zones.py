@@ -155,3 +155,21 @@ def test_range_predicates_cover_each_key_once(spark, lo, hi, n):
 def test_documents_stay_small_as_zones_grow(spark):
     assert Z.documents_for(spark.range(3)) == 1
     assert Z.documents_for(spark.range(40_000)) == 8
+
+
+def _bytes_read(spark) -> int:
+    return sum(s.getBytesRead() for s in spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def test_documents_are_read_once_and_exactly(spark, scratch):
+    features = ",\n".join(
+        f'{{"type":"Feature","id":{i},"properties":{{"population":{i},"area_km2":1.50}},'
+        f'"geometry":{{"type":"Point","coordinates":[1.10, -7e-7{i}]}}}}' for i in range(2000))
+    text = f'{{"type":"FeatureCollection","features":[{features}]}}'
+    with open(f"{scratch}/zones.txt", "w") as file:
+        file.write(text)
+    before = _bytes_read(spark)
+    rows = geo.read_collections(spark, scratch).collect()
+    assert _bytes_read(spark) - before < 3 * len(text)
+    assert {(r["id"], r["properties"]["area_km2"], r["coordinates"]) for r in rows} == {
+        (i, "1.50", f"[1.10,-7e-7{i}]") for i in range(2000)}
