@@ -44,7 +44,8 @@ def typed_records(records: DataFrame, schema: T.StructType, permissive: bool = F
 def _records(spark: SparkSession, path: str, sep: str) -> DataFrame:
     """``fields`` of every line that is not blank; quotes are ordinary characters."""
     lines = spark.read.text(path).where(F.trim("value") != "")
-    return lines.select(F.split("value", rf"\Q{sep}\E", -1).alias("fields"))
+    # Exploded, a line is split once; as a plain column, it would be for each use of a field.
+    return lines.select(F.explode(F.array(F.split("value", rf"\Q{sep}\E", -1))).alias("fields"))
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",

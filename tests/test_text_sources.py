@@ -94,3 +94,9 @@ def test_lines_feed_the_graph_and_name_parsers(spark, scratch):
     parsed = {r["hero_id"]: r["name"]
               for r in G.parse_names(text.scan_lines(spark, names)).collect()}
     assert parsed == {1: "TWO WORDS", 2: "TWO", 4: "CAF�"}
+
+
+def test_lines_are_split_once(spark, scratch):
+    path = _write(scratch, "people.csv", "0,Will,33,385\n")
+    plan = text.scan_delimited(spark, path, PEOPLE)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
