@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlight.llm import bpe
-from castlight.llm.corpus import stored
+from castlight.llm.corpus import small_batches, stored
 
 K1, B = 1.2, 0.75
 SHARD_TOKENS = 1_000_000
@@ -42,6 +42,7 @@ BLOCK = 64                 # how many of their centres are compared together
 _COMMON = 1 / 16           # of a shard's texts hold a term whose weights are kept as a full row
 _LONG = 50_000             # characters of white space, or of a word, for the compiled encoder
 _ENDLESS = re.compile(rf"(?<!\s)\s{{{_LONG}}}|(?<!\S)\S{{{_LONG}}}")
+_HELD = 1 << 20            # bytes of ids that a task gathers before it hands them on
 _PIECE = "doc_id long, doc_tokens long, start long, length long, ids binary"
 
 
@@ -79,24 +80,36 @@ def _tokens(path: str) -> _Tokens:
     return _Tokens(bpe.load(path))
 
 
+def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int,
+         end_id: int) -> Iterator[pa.RecordBatch]:
+    """Pieces of the texts in ``batches``, handed on as soon as they hold ``_HELD`` bytes of ids."""
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in
+             zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])],
+            ["doc_id", "doc_tokens", "start", "length", "ids"])
+
+    tokens, mark, step = _tokens(tokenizer), np.array([end_id], "<u4").tobytes(), 4 * window
+    for batch in batches:
+        rows, held = [], 0
+        for doc, text in zip(*batch.columns):  # one text at a time becomes a string
+            ids, doc = tokens.text(text.as_py() or "") + mark, doc.as_py()
+            for at in range(0, len(ids), step):
+                piece = ids[at:at + step]
+                rows.append((doc, len(ids) // 4, at // 4, len(piece) // 4, piece))
+                held += len(piece)
+                if held >= _HELD:
+                    yield table(rows)
+                    rows, held = [], 0
+        if rows:
+            yield table(rows)
+
+
 def pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
     """Each document's ids in pieces of ``window``, the last one usually shorter."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, mark, step = _tokens(tokenizer), np.array([end_id], "<u4").tobytes(), 4 * window
-        for batch in batches:
-            rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = tokens.text(text or "") + mark
-                rows += [(doc, len(ids) // 4, at // 4, min(step, len(ids) - at) // 4,
-                          ids[at:at + step]) for at in range(0, len(ids), step)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in
-                 zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])],
-                ["doc_id", "doc_tokens", "start", "length", "ids"])
-
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, _PIECE)
+    return rows.mapInArrow(lambda batches: _cut(batches, tokenizer, window, end_id), _PIECE)
 
 
 def document_frequencies(rest: DataFrame, vocabulary: int) -> np.ndarray:
@@ -104,8 +117,8 @@ def document_frequencies(rest: DataFrame, vocabulary: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                seen[np.unique(np.frombuffer(ids, "<u4"))] += 1
+            for ids in batch.column(0):
+                seen[np.unique(np.frombuffer(ids.as_buffer(), "<u4"))] += 1
         held = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], ["id", "n"])
 
@@ -121,11 +134,11 @@ def _directions(vocabulary: int) -> np.ndarray:
     return np.random.default_rng(0).standard_normal((vocabulary, SKETCH), np.float32)
 
 
-def _sketches(texts: list[bytes], idf: np.ndarray) -> np.ndarray:
+def _sketches(texts: pa.Array, idf: np.ndarray) -> np.ndarray:
     """Unit vectors, the closer the more telling terms two texts share."""
     directions, rows = _directions(len(idf)), np.zeros((len(texts), SKETCH), np.float32)
     for row, ids in zip(rows, texts):
-        terms, n = np.unique(np.frombuffer(ids, "<u4"), return_counts=True)
+        terms, n = np.unique(np.frombuffer(ids.as_buffer(), "<u4"), return_counts=True)
         row[:] = (idf[terms] * (n / (n + K1)).astype(np.float32)) @ directions[terms]
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
@@ -192,9 +205,10 @@ def deal(rest: DataFrame, n: int, idf: np.ndarray, shards: int) -> DataFrame:
 
     @F.arrow_udf("binary")
     def sketch(ids: pa.Array) -> pa.Array:
-        return pa.array([v.tobytes() for v in _sketches(ids.to_pylist(), idf)], pa.binary())
+        return pa.array([v.tobytes() for v in _sketches(ids, idf)], pa.binary())
 
-    sketched = stored(rest.withColumn("sketch", sketch("ids")), "packing")
+    with small_batches(rest.sparkSession):
+        sketched = stored(rest.withColumn("sketch", sketch("ids")), "packing")
     first = sketched.where(F.pmod(F.xxhash64("row"), F.lit(n)) < GROUPS).select("row", "sketch")
     found = sorted(first.collect()) or [sketched.select("row", "sketch").first()]
     centres = _Centres(_means(sketched, _Centres(_vectors(pa.array([v for _, v in found])))))
@@ -297,11 +311,12 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
     mark included, is in exactly one piece; null text counts as empty. Rows that
     repeat an id are documents of their own. An empty table gives no rows.
     """
-    cut = stored(pieces(docs, tokenizer, window, end_id, id_col, text_col)
-                 .withColumn("row", F.monotonically_increasing_id()), "packing")
-    rest = cut.where(F.col("length") < window)
-    n, total = rest.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
-    known = document_frequencies(rest, max(bpe.load(tokenizer).vocabulary, end_id + 1))
+    with small_batches(docs.sparkSession):
+        cut = stored(pieces(docs, tokenizer, window, end_id, id_col, text_col)
+                     .withColumn("row", F.monotonically_increasing_id()), "packing")
+        rest = cut.where(F.col("length") < window)
+        n, total = rest.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+        known = document_frequencies(rest, max(bpe.load(tokenizer).vocabulary, end_id + 1))
     idf = np.log1p((n - known + 0.5) / (known + 0.5)).astype(np.float32)
     shards, mean_length = max(1, round(total / shard_tokens)), total / max(n, 1)
 

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -33,6 +34,19 @@ def test_ids_and_text_equal_the_library(vocabulary, monkeypatch):
         assert np.frombuffer(packing._tokens(vocabulary).text(text), "<u4").tolist() == ids
 
 
+def test_encoded_texts_are_handed_on_before_they_add_up(vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "_HELD", 4000)
+    texts = [None, "", *("word " * n for n in range(100))]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string())})
+    cut = list(packing._cut(iter([batch]), vocabulary, 64, 1))
+    assert max(sum(map(len, part.column("ids").to_pylist())) for part in cut) < 4000 + 4 * 64
+    rows, library = [row for part in cut for row in part.to_pylist()], Tokenizer.from_file(vocabulary)
+    for doc, text in enumerate(texts):
+        own = b"".join(row["ids"] for row in rows if row["doc_id"] == doc)
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(own, "<u4").tolist() == [*ids, 1]
+
+
 @pytest.mark.parametrize("text", [" " * 600_000, "a\n" + "\r\n" * 200_000, "b" * 150_000 + "! c",
                                   "漢字" * 100_000])
 def test_endless_runs_equal_the_library_and_come_in_blocks(vocabulary, text):
