@@ -232,14 +232,6 @@ def separation(edge_df: DataFrame, source: int, target: int, max_depth: int = 10
 
 # --- whole-graph algorithms -------------------------------------------------
 
-def undirected_pairs(edge_df: DataFrame) -> DataFrame:
-    """``u, v``: each undirected link in both directions, once, no self-links."""
-    e = edge_df.where(F.col("src") != F.col("dst"))
-    both = e.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-        e.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-    return both.distinct()
-
-
 def _to_least_neighbour(pairs: DataFrame) -> DataFrame:
     """Per vertex ``u`` its neighbours ``v`` and the least of them and itself, ``m``."""
     least = pairs.groupBy("u").agg(F.min("v").alias("m"))
@@ -357,19 +349,25 @@ def triangles(vertex_df: DataFrame, edge_df: DataFrame) -> DataFrame:
     """``id, neighbours, triangles`` of every vertex, edges taken without direction.
 
     Each link points from the end with fewer neighbours to the other, so even a hub
-    points to few others, and pairs of a vertex's successors stay few. Every triangle is
-    found once, at the corner that points to both others.
+    points to few others. A vertex sends each of its successors the list of those after it,
+    which is compared with the successor's own. So every triangle is found once, and pairs
+    of successors never move as rows.
     """
     ensure_checkpoint_dir(vertex_df.sparkSession)
-    links = undirected_pairs(edge_df).checkpoint(eager=True)
-    size = links.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
-    ahead = (links.join(size, "u")
-             .join(size.select(F.col("u").alias("v"), F.col("n").alias("m")), "v")
-             .where(F.struct("n", "u") < F.struct("m", "v")).select("u", "v")
+    links = (edge_df.where(F.col("src") != F.col("dst"))
+             .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+             .distinct().checkpoint(eager=True))
+    size = (links.select(F.explode(F.array("a", "b")).alias("u"))
+            .groupBy("u").agg(F.count(F.lit(1)).alias("n")))
+    one, other = F.struct("n", F.col("a").alias("id")), F.struct(F.col("m").alias("n"), F.col("b").alias("id"))
+    ahead = (links.join(size.toDF("a", "n"), "a").join(size.toDF("b", "m"), "b")
+             .select(F.least(one, other)["id"].alias("u"), F.greatest(one, other).alias("v"))
+             .groupBy("u").agg(F.transform(F.array_sort(F.collect_list("v")), lambda v: v["id"]).alias("near"))
              .checkpoint(eager=True))
-    two = ahead.withColumnRenamed("v", "a").join(ahead.withColumnRenamed("v", "b"), "u")
-    closed = two.where("a < b").join(
-        links.select(F.col("u").alias("a"), F.col("v").alias("b")), ["a", "b"])
+    later = ahead.select("u", F.posexplode("near").alias("i", "a"), "near").select(
+        "u", "a", F.slice("near", F.col("i") + 2, F.size("near")).alias("later"))
+    closed = later.where(F.size("later") > 0).join(ahead.toDF("a", "near"), "a").select(
+        "u", "a", F.explode(F.array_intersect("later", "near")).alias("b"))
     corners = (closed.select(F.explode(F.array("u", "a", "b")).alias("id"))
                .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
     return (vertex_df.join(size.select(F.col("u").alias("id"), F.col("n").alias("neighbours")),

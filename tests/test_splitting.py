@@ -1,6 +1,7 @@
 """Hot keys, hubs and large ids give the same results as ordinary ones."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +81,20 @@ def test_dealt_pairs_are_those_of_the_users_and_are_summed_in_place(spark, monke
         assert "Exchange" not in plan.split("Generate explode")[0]
     keys = similarity.item_cosine(dealt).groupBy("item_a", "item_b").count()
     assert keys.where("count > 1").isEmpty()
+
+
+def test_triangles_do_not_move_pairs_of_neighbours(spark):
+    rng = random.Random(9)
+    edges = {(rng.randint(1, 25), rng.randint(1, 25)) for _ in range(150)}
+    df = spark.createDataFrame(sorted(edges), "src long, dst long")
+    near = {i: {b for pair in edges for a, b in (pair, pair[::-1]) if a == i != b} for i in range(1, 27)}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = graph.triangles(spark.range(1, 27), df)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = {r["id"]: (r["neighbours"], r["triangles"]) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert rows == {i: (len(n), sum(len(near[j] & n) for j in n) // 2) for i, n in near.items()}
+    assert not re.search(r"hashpartitioning\(a#\d+L, b#\d+L", plan), plan
