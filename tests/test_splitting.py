@@ -83,6 +83,22 @@ def test_dealt_pairs_are_those_of_the_users_and_are_summed_in_place(spark, monke
     assert keys.where("count > 1").isEmpty()
 
 
+def test_lists_of_ratings_do_not_move_to_look_up_popular_films(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "RATERS_PER_PART", 2)
+    rows = [(user, film, 1.0 + (user + film) % 4) for user in range(6) for film in range(1 + user)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dealt = similarity.dealt_pairs(ratings)
+        plan = dealt._jdf.queryExecution().executedPlan().toString()
+        found = dealt.select("item_a", "item_b", "rating_a", "rating_b").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(found) == sorted((a, b, x, y) for u, a, x in rows for v, b, y in rows if u == v and a < b)
+    assert "SortMergeJoin [item_id" not in plan
+
+
 def test_triangles_do_not_move_pairs_of_neighbours(spark):
     rng = random.Random(9)
     edges = {(rng.randint(1, 25), rng.randint(1, 25)) for _ in range(150)}
