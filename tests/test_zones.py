@@ -173,3 +173,17 @@ def test_documents_are_read_once_and_exactly(spark, scratch):
     assert _bytes_read(spark) - before < 3 * len(text)
     assert {(r["id"], r["properties"]["area_km2"], r["coordinates"]) for r in rows} == {
         (i, "1.50", f"[1.10,-7e-7{i}]") for i in range(2000)}
+
+
+def test_rows_of_one_row_group_are_spread(spark, scratch):
+    spark.range(20_000).withColumn("shape", F.sha2(F.col("id").cast("string"), 256)).coalesce(
+        1).write.parquet(f"{scratch}/zones")
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        zones = spark.read.parquet(f"{scratch}/zones")
+        assert zones.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        sizes = geo.spread(zones).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    assert max(n for _, n in sizes) < 20_000 / 4
