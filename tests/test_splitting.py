@@ -99,6 +99,16 @@ def test_lists_of_ratings_do_not_move_to_look_up_popular_films(spark, monkeypatc
     assert "SortMergeJoin [item_id" not in plan
 
 
+def test_sampled_pairs_are_summed_in_place(spark):
+    rows = [(user, film, 1.0 + (user + film) % 4) for user in range(6) for film in range(1 + user)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    pairs = similarity.sampled_pairs(ratings, per_user=9)
+    found = pairs.select("item_a", "item_b", "rating_a", "rating_b", "weight").collect()
+    assert sorted(found) == sorted((a, b, x, y, 1.0) for u, a, x in rows for v, b, y in rows if u == v and a < b)
+    plan = similarity.item_cosine(pairs, F.col("weight"))._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan and "Exchange" not in plan.split("Generate explode")[0]
+
+
 def test_triangles_do_not_move_pairs_of_neighbours(spark):
     rng = random.Random(9)
     edges = {(rng.randint(1, 25), rng.randint(1, 25)) for _ in range(150)}
